@@ -60,3 +60,30 @@ def sensor_freshness(targets: DataFrame, responses: DataFrame, good_pairs: DataF
             .select("target_id", "source", "last_fetch", "last_good",
                     F.floor((cut - F.unix_micros("last_good")) / F.lit(3_600_000_000))
                     .cast("bigint").alias("hours_since_good")))
+
+
+# Reference SQL (DuckDB) with the default endpoints, as_of and expiry.
+_WANTED_SQL = """(SELECT DISTINCT url FROM (SELECT CASE source
+  WHEN 'dockerhub' THEN 'https://registry.hub.test/v2/repositories/' || org || '/' || name || '/'
+  WHEN 'github' THEN 'https://api.code.test/repos/' || org || '/' || name
+  WHEN 'vagrantup' THEN 'https://boxes.vagrant.test/api/v1/user/' || org || '/'
+  WHEN 'reddit' THEN 'https://forum.social.test/r/' || name || '/about.json'
+  WHEN 'mattermost' THEN 'https://' || name || '/api/v4/analytics/old?name=standard'
+  WHEN 'distrowatch' THEN 'https://rank.distros.test/index.php?dataspan=1'
+  WHEN 'epel' THEN 'https://countme.stats.test/csv-reports/countme/totals.db' END AS url
+  FROM targets) WHERE url IS NOT NULL)"""
+
+DOWNLOAD_REFRESH_SQL = f"""
+SELECT w.url, CASE WHEN m.url IS NULL THEN 'missing'
+                   WHEN m.size_bytes = 0 THEN 'empty'
+                   WHEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - m.modified_at > INTERVAL 1 DAY
+                   THEN 'expired' END AS reason
+FROM {_WANTED_SQL} w LEFT JOIN manifest m ON m.url = w.url
+WHERE m.url IS NULL OR m.size_bytes = 0
+   OR TIMESTAMPTZ '2026-12-01 00:00:00+00' - m.modified_at > INTERVAL 1 DAY
+"""
+
+MANIFEST_ORPHANS_SQL = f"""
+SELECT url, size_bytes, modified_at FROM manifest
+WHERE url NOT IN {_WANTED_SQL}
+"""

@@ -215,3 +215,138 @@ def export_lines(messages: DataFrame, host: str = DEFAULT_HOST,
     return line_protocol(pts.where(F.col("error").isNull())
                          .select("measurement", "topic", tag_map().alias("tags"),
                                  "fields", "time"))
+
+
+# Reference SQL (DuckDB, RE2 regular expressions) of routing, tagging and
+# decoding, with the default host.
+_P_SQL = "([A-Za-z0-9_.-]+)"
+_ROUTED_SQL = """routed AS (
+  SELECT topic, payload, seq,
+         CASE WHEN regexp_full_match(topic, 'stats/usage/[^/]*/[^/]*/[^/]*') THEN 'usage'
+              WHEN regexp_full_match(topic, 'stats/social/([^/]*|distrowatch/[^/]*|reddit/[^/]*|github/[^/]*/[^/]*)')
+              THEN 'social' END AS measurement
+  FROM messages)"""
+
+
+def _tag_sql(tag: str) -> str:
+    u = f"stats/usage/{_P_SQL}/{_P_SQL}/{_P_SQL}"
+    s1 = f"stats/social/{_P_SQL}"
+    s2 = f"stats/social/{_P_SQL}/{_P_SQL}"
+    gh = f"stats/social/github/{_P_SQL}/{_P_SQL}"
+    ex = {
+        "platform": [(u, "1"), (s1, "1"), (s2, "1"), (gh, "'github'")],
+        "org": [(u, "2"), (s1, None), (s2, "2"), (gh, "1")],
+        "image": [(u, "3"), (s1, None), (s2, None), (gh, None)],
+        "repo": [(u, None), (s1, None), (s2, None), (gh, "2")],
+    }[tag]
+    arms = []
+    for regex, group in ex:
+        if group is None:
+            value = "NULL"
+        elif group.startswith("'"):
+            value = group
+        else:
+            value = f"regexp_extract(topic, '^{regex}$', {group})"
+        arms.append(f"WHEN regexp_full_match(topic, '{regex}') THEN {value}")
+    return f"CASE {' '.join(arms)} END AS {tag}"
+
+
+_TAGS_SQL = ", ".join(_tag_sql(t) for t in TAGS)
+
+ROUTE_MESSAGES_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT topic, payload, seq, measurement FROM routed WHERE measurement IS NOT NULL
+"""
+
+PARSE_TOPICS_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT topic, measurement, {_TAGS_SQL}
+FROM (SELECT DISTINCT topic, measurement FROM routed WHERE measurement IS NOT NULL)
+"""
+
+_DECODED_SQL = """docs AS (
+  SELECT row_number() OVER () AS rid, topic, payload, seq,
+         CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+  FROM messages),
+timed AS (
+  SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_obj,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.ts') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(doc, '$.ts'),
+                       '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(json_extract_string(doc, '$.ts'), '%Y-%m-%dT%H:%M:%SZ')
+         END AS time
+  FROM docs),
+fields AS (
+  SELECT t.rid, e.key AS field,
+         CAST(CASE WHEN e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                   THEN CAST(e.value AS VARCHAR) END AS DOUBLE) AS value
+  FROM timed t, json_each(t.doc) e
+  WHERE t.is_obj AND e.key <> 'ts' AND e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+decoded AS (
+  SELECT t.*, CASE WHEN NOT t.is_obj THEN 'bad_json' WHEN t.time IS NULL THEN 'bad_ts'
+                   WHEN NOT EXISTS (SELECT 1 FROM fields f WHERE f.rid = t.rid)
+                   THEN 'no_fields' END AS error
+  FROM timed t)"""
+
+DECODE_PAYLOADS_SQL = f"""
+WITH {_DECODED_SQL}
+SELECT d.topic, d.seq, f.field, f.value, d.time, NULL AS error
+FROM decoded d JOIN fields f USING (rid) WHERE d.error IS NULL
+UNION ALL
+SELECT topic, seq, NULL, NULL, NULL, error FROM decoded WHERE error IS NOT NULL
+"""
+
+INGEST_ROWS_SQL = f"""
+WITH {_DECODED_SQL},
+routed AS (
+  SELECT d.*, CASE WHEN regexp_full_match(topic, 'stats/usage/[^/]*/[^/]*/[^/]*') THEN 'usage'
+              WHEN regexp_full_match(topic, 'stats/social/([^/]*|distrowatch/[^/]*|reddit/[^/]*|github/[^/]*/[^/]*)')
+              THEN 'social' END AS measurement
+  FROM decoded d)
+SELECT measurement, 'monitor.example.org' AS host, {_TAGS_SQL}, f.field, f.value,
+       r.time, r.seq, CAST(r.time AS DATE) AS date
+FROM routed r JOIN fields f USING (rid)
+WHERE r.measurement IS NOT NULL AND r.error IS NULL
+"""
+
+UNROUTED_TOPICS_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT topic, count(*) AS messages, max(seq) AS last_seq
+FROM routed WHERE measurement IS NULL GROUP BY topic
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT topic, count(*) AS messages, count(DISTINCT (payload, seq)) AS distinct_messages,
+       count(*) - count(DISTINCT (payload, seq)) AS repeats
+FROM messages GROUP BY topic HAVING count(*) > count(DISTINCT (payload, seq))
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {_DECODED_SQL},
+l AS (SELECT topic, seq - epoch_us(time) AS lateness FROM decoded WHERE error IS NULL)
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE lateness > 3600000000) AS late,
+       CAST(floor(max(lateness) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY topic HAVING count(*) FILTER (WHERE lateness > 3600000000) > 0
+"""
+
+UNTAGGED_POINT_COLLISIONS_SQL = f"""
+WITH {_ROUTED_SQL},
+t AS (SELECT topic, measurement, {_TAGS_SQL} FROM routed WHERE measurement IS NOT NULL)
+SELECT topic, measurement, count(*) AS messages FROM t
+WHERE platform IS NULL AND org IS NULL AND image IS NULL AND repo IS NULL
+GROUP BY topic, measurement
+"""
+
+PAYLOAD_FIELD_CATALOG_SQL = f"""
+WITH {_DECODED_SQL},
+routed AS (
+  SELECT d.*, CASE WHEN regexp_full_match(topic, 'stats/usage/[^/]*/[^/]*/[^/]*') THEN 'usage'
+              WHEN regexp_full_match(topic, 'stats/social/([^/]*|distrowatch/[^/]*|reddit/[^/]*|github/[^/]*/[^/]*)')
+              THEN 'social' END AS measurement
+  FROM decoded d)
+SELECT r.measurement, f.field, count(*) AS messages, count(DISTINCT r.topic) AS topics,
+       min(r.time) AS first_time, max(r.time) AS last_time
+FROM routed r JOIN fields f USING (rid)
+WHERE r.measurement IS NOT NULL AND r.error IS NULL
+GROUP BY r.measurement, f.field
+"""

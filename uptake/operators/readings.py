@@ -241,3 +241,111 @@ def all_json_readings(targets: DataFrame, responses: DataFrame,
 def rejects_of(pairs: DataFrame) -> DataFrame:
     return (pairs.where(F.col("error").isNotNull())
             .select("target_id", "source", "url", "fetched_at", "error"))
+
+
+# Reference SQL (DuckDB): the good readings of each JSON source, typed with
+# DuckDB's own JSON reader.  A positive integer reads as UBIGINT there, so a
+# counter is a BIGINT, or a UBIGINT within the signed 64-bit range.
+def _kind_sql(doc: str, path: str) -> str:
+    return f"json_type({doc}, '{path}')"
+
+
+def _ok_sql(doc: str, path: str) -> str:
+    k = _kind_sql(doc, path)
+    return (f"({k} = 'BIGINT' OR ({k} = 'UBIGINT' AND "
+            f"TRY_CAST(CAST(json_extract({doc}, '{path}') AS VARCHAR) AS HUGEINT) "
+            f"<= 9223372036854775807))")
+
+
+def _value_sql(doc: str, path: str) -> str:
+    return (f"CASE WHEN {_ok_sql(doc, path)} THEN "
+            f"TRY_CAST(CAST(json_extract({doc}, '{path}') AS VARCHAR) AS BIGINT) END")
+
+
+def _bad_sql(doc: str, path: str) -> str:
+    k = _kind_sql(doc, path)
+    return f"({k} IS NOT NULL AND {k} <> 'NULL' AND NOT {_ok_sql(doc, path)})"
+
+
+def _pairs_sql(source: str, url: str) -> str:
+    return f"""
+t AS (SELECT target_id, org, name, {url} AS url FROM targets WHERE source = '{source}'),
+r AS (SELECT DISTINCT url, fetched_at, body FROM responses),
+p AS (SELECT t.target_id, t.name, r.fetched_at,
+             CASE WHEN json_valid(r.body) THEN CAST(r.body AS JSON) END AS doc
+      FROM t JOIN r ON r.url = t.url)"""
+
+
+def _flat_sql(source: str, url: str) -> str:
+    keys = FLAT_KEYS[source]
+    missing = " OR ".join(f"{_kind_sql('doc', '$.' + k)} IS NULL" for _, k in keys)
+    bad = " OR ".join(_bad_sql("doc", "$." + k) for _, k in keys)
+    cols = ", ".join(f"{_value_sql('doc', '$.' + k)} AS {c}" for c, k in keys)
+    return f"""
+WITH {_pairs_sql(source, url)}
+SELECT target_id, fetched_at, date_trunc('second', fetched_at) AS ts, {cols}
+FROM p
+WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT' AND NOT ({missing}) AND NOT ({bad})
+"""
+
+
+IMAGE_STATS_SQL = _flat_sql(
+    "dockerhub", "'https://registry.hub.test/v2/repositories/' || org || '/' || name || '/'")
+REPO_STATS_SQL = _flat_sql("github", "'https://api.code.test/repos/' || org || '/' || name")
+
+_FLAG = "json_type(doc, '$.data.accounts_active_is_fuzzed')"
+_NEEDS_COUNT = (f"({_FLAG} = 'NULL' OR ({_FLAG} = 'BOOLEAN' AND "
+                f"NOT CAST(json_extract(doc, '$.data.accounts_active_is_fuzzed') AS BOOLEAN)))")
+COMMUNITY_STATS_SQL = f"""
+WITH {_pairs_sql('reddit', "'https://forum.social.test/r/' || name || '/about.json'")}
+SELECT target_id, fetched_at, date_trunc('second', fetched_at) AS ts,
+       {_value_sql('doc', '$.data.subscribers')} AS total_users,
+       CASE WHEN {_NEEDS_COUNT} THEN {_value_sql('doc', '$.data.active_user_count')} END
+           AS active_users
+FROM p
+WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT'
+  AND {_kind_sql('doc', '$.data.subscribers')} IS NOT NULL AND {_FLAG} IS NOT NULL
+  AND NOT (coalesce({_NEEDS_COUNT}, false)
+           AND {_kind_sql('doc', '$.data.active_user_count')} IS NULL)
+  AND NOT {_bad_sql('doc', '$.data.subscribers')}
+  AND {_FLAG} IN ('BOOLEAN', 'NULL')
+  AND NOT (coalesce({_NEEDS_COUNT}, false) AND {_bad_sql('doc', '$.data.active_user_count')})
+"""
+
+BOX_STATS_SQL = f"""
+WITH {_pairs_sql('vagrantup', "'https://boxes.vagrant.test/api/v1/user/' || org || '/'")},
+c AS (SELECT target_id, fetched_at,
+             CASE WHEN json_type(doc, '$.boxes') = 'ARRAY' THEN
+               list_filter(CAST(json_extract(doc, '$.boxes[*]') AS JSON[]),
+                           lambda b: json_type(b, '$.name') = 'VARCHAR'
+                                AND json_extract_string(b, '$.name') = name)[1] END AS box
+      FROM p WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT')
+SELECT target_id, fetched_at, date_trunc('second', fetched_at) AS ts,
+       {_value_sql('box', '$.downloads')} AS pulls
+FROM c
+WHERE box IS NOT NULL AND {_kind_sql('box', '$.downloads')} IS NOT NULL
+  AND NOT {_bad_sql('box', '$.downloads')}
+"""
+
+
+def _chat_last(key: str) -> str:
+    return (f"list_filter(arr, lambda e: json_extract_string(e, '$.name') = '{key}')[-1]")
+
+
+CHAT_STATS_SQL = f"""
+WITH {_pairs_sql('mattermost', "'https://' || name || '/api/v4/analytics/old?name=standard'")},
+c AS (SELECT target_id, fetched_at, CAST(json_extract(doc, '$[*]') AS JSON[]) AS arr
+      FROM p WHERE doc IS NOT NULL AND json_type(doc) = 'ARRAY'),
+l AS (SELECT target_id, fetched_at,
+             coalesce(list_bool_or(list_transform(arr, lambda e: json_extract(e, '$.name') IS NULL
+                                               OR json_extract(e, '$.value') IS NULL)), false)
+                 AS incomplete,
+             {', '.join(f"{_chat_last(k)} AS {c}" for c, k in CHAT_NAMES)}
+      FROM c)
+SELECT target_id, fetched_at, date_trunc('second', fetched_at) AS ts,
+       {', '.join(f"{_value_sql(c, '$.value')} AS {c}" for c, _ in CHAT_NAMES)}
+FROM l
+WHERE NOT incomplete
+  AND NOT ({' OR '.join(f"coalesce({c} IS NOT NULL AND {_bad_sql(c, '$.value')}, false)"
+                        for c, _ in CHAT_NAMES)})
+"""

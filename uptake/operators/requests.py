@@ -106,3 +106,35 @@ def validate_targets(targets: DataFrame, endpoints: dict | None = None) -> DataF
               .when(bad_query, F.lit("bad_query")))
     return (targets.select("target_id", "source", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) of the fetch plan and the topics, with the default
+# endpoints.
+_URL_SQL = """CASE source
+  WHEN 'dockerhub' THEN 'https://registry.hub.test/v2/repositories/' || org || '/' || name || '/'
+  WHEN 'github' THEN 'https://api.code.test/repos/' || org || '/' || name
+  WHEN 'vagrantup' THEN 'https://boxes.vagrant.test/api/v1/user/' || org || '/'
+  WHEN 'reddit' THEN 'https://forum.social.test/r/' || name || '/about.json'
+  WHEN 'mattermost' THEN 'https://' || name || '/api/v4/analytics/old?name=standard'
+  WHEN 'distrowatch' THEN 'https://rank.distros.test/index.php?dataspan=1'
+  WHEN 'epel' THEN 'https://countme.stats.test/csv-reports/countme/totals.db' END"""
+
+REQUEST_PLAN_SQL = f"""
+SELECT target_id, source, url,
+       CASE WHEN source IN ('github', 'reddit') THEN ['User-Agent']
+            WHEN source = 'mattermost' THEN ['Authorization', 'Content-Type']
+            ELSE CAST([] AS VARCHAR[]) END AS header_names
+FROM (SELECT *, {_URL_SQL} AS url FROM targets) WHERE url IS NOT NULL
+"""
+
+TOPICS_FOR_TARGETS_SQL = f"""
+SELECT target_id, CASE source
+  WHEN 'dockerhub' THEN 'stats/usage/dockerhub/' || org || '/' || name
+  WHEN 'vagrantup' THEN 'stats/usage/vagrantup/' || org || '/' || name
+  WHEN 'epel' THEN 'stats/usage/epel/' || org || '/all'
+  WHEN 'github' THEN 'stats/social/github/' || org || '/' || name
+  WHEN 'reddit' THEN 'stats/social/reddit/' || name
+  WHEN 'distrowatch' THEN 'stats/social/distrowatch/' || org
+  WHEN 'mattermost' THEN 'stats/social/' || name END AS topic
+FROM (SELECT *, {_URL_SQL} AS url FROM targets) WHERE url IS NOT NULL
+"""

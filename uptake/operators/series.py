@@ -268,3 +268,131 @@ def reconcile(log_settled: DataFrame, store_settled: DataFrame) -> DataFrame:
                           F.col("s.value").alias("store_value"),
                           status.alias("status"))
             .where(F.col("status").isNotNull()))
+
+
+# Reference SQL (DuckDB) of the store reports, with default parameters.
+_KEY_SQL = "measurement, host, platform, org, image, repo, field"
+_SETTLED_SQL = f"""settled AS (
+  SELECT {_KEY_SQL}, value, time, seq, CAST(time AS DATE) AS date FROM series
+  QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL}, time ORDER BY seq DESC, value DESC) = 1)"""
+
+RESOLVE_POINTS_SQL = f"WITH {_SETTLED_SQL} SELECT * FROM settled"
+
+READ_SERIES_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT * FROM settled WHERE measurement = 'usage' AND platform = 'dockerhub'
+  AND time >= TIMESTAMPTZ '2026-11-10 00:00:00+00' AND time < TIMESTAMPTZ '2026-11-20 00:00:00+00'
+"""
+
+DOWNSAMPLE_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT {_KEY_SQL}, make_timestamp(CAST(floor(epoch_us(time) / 60000000) AS BIGINT) * 60000000) AS time,
+       arg_max(value, time) AS value
+FROM settled GROUP BY ALL
+"""
+
+CHART_READ_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT {_KEY_SQL}, make_timestamp(CAST(floor(epoch_us(time) / 60000000) AS BIGINT) * 60000000) AS time,
+       arg_max(value, time) AS value
+FROM settled WHERE measurement = 'usage' AND platform = 'dockerhub'
+  AND time >= TIMESTAMPTZ '2026-11-10 00:00:00+00' AND time < TIMESTAMPTZ '2026-11-20 00:00:00+00'
+GROUP BY ALL
+"""
+
+HOURLY_SUMMARY_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT {_KEY_SQL}, date_trunc('hour', time) AS hour, count(*) AS points, avg(value) AS mean,
+       min(value) AS min, max(value) AS max, arg_max(value, time) AS last
+FROM settled GROUP BY ALL
+"""
+
+LATEST_LEVELS_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT {_KEY_SQL}, max(time) AS time, arg_max(value, time) AS value
+FROM settled WHERE time < TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY ALL
+"""
+
+DAILY_GROWTH_SQL = f"""
+WITH {_SETTLED_SQL},
+d AS (SELECT {_KEY_SQL}, date, arg_max(value, time) AS last FROM settled GROUP BY ALL)
+SELECT {_KEY_SQL}, date, last,
+       lag(date) OVER (PARTITION BY {_KEY_SQL} ORDER BY date) AS prev_date,
+       last - lag(last) OVER (PARTITION BY {_KEY_SQL} ORDER BY date) AS growth
+FROM d
+"""
+
+LEVEL_DROP_REPORT_SQL = f"""
+WITH {_SETTLED_SQL},
+p AS (SELECT {_KEY_SQL}, time,
+             lag(value) OVER (PARTITION BY {_KEY_SQL} ORDER BY time) - value AS fall
+      FROM settled)
+SELECT {_KEY_SQL}, count(*) AS points, count(*) FILTER (WHERE fall > 0) AS drops,
+       max(fall) FILTER (WHERE fall > 0) AS max_drop,
+       max(time) FILTER (WHERE fall > 0) AS last_drop_time
+FROM p GROUP BY ALL HAVING count(*) FILTER (WHERE fall > 0) > 0
+"""
+
+STALE_SERIES_REPORT_SQL = f"""
+WITH l AS (SELECT {_KEY_SQL}, max(time) AS last_time FROM series
+           WHERE time < TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY ALL)
+SELECT *, CAST(floor((epoch_us(TIMESTAMPTZ '2026-12-01 00:00:00+00') - epoch_us(last_time))
+                     / 3600000000) AS BIGINT) AS silent_hours
+FROM l WHERE last_time < TIMESTAMPTZ '2026-11-30 00:00:00+00'
+"""
+
+SERIES_CARDINALITY_SQL = """
+SELECT measurement, date, count(*) AS rows,
+       count(DISTINCT (host, platform, org, image, repo, field)) AS series,
+       count(DISTINCT (host, platform, org, image, repo, field, time)) AS points
+FROM series GROUP BY measurement, date
+"""
+
+OVERWRITE_AUDIT_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}, time
+                                        ORDER BY seq DESC, value DESC) AS rn FROM series)
+SELECT {_KEY_SQL}, time, count(*) AS writes, count(DISTINCT value) AS values,
+       max(value) FILTER (WHERE rn = 1) AS final, max(seq) FILTER (WHERE rn = 1) AS final_seq
+FROM s GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""
+
+
+def _current_sql(measurement: str, platforms: str, field: str, name: str) -> str:
+    return f"""
+WITH {_SETTLED_SQL},
+lv AS (SELECT {_KEY_SQL}, max(time) AS time, arg_max(value, time) AS value
+       FROM settled WHERE time < TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY ALL),
+cur AS (SELECT platform, org, {name}, value, time FROM lv
+        WHERE measurement = '{measurement}' AND platform IN ({platforms}) AND field = '{field}'
+          AND org IS NOT NULL AND {name} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY platform, org, {name}
+                                   ORDER BY time DESC, value DESC) = 1)"""
+
+
+TOP_IMAGES_BY_PULLS_SQL = _current_sql("usage", "'dockerhub'", "pulls", "image") + """
+SELECT CAST(row_number() OVER (ORDER BY value DESC, org, image) AS INTEGER) AS rank,
+       org, image, value AS pulls, time
+FROM cur ORDER BY value DESC, org, image LIMIT 10
+"""
+
+TOP_REPOS_BY_STARS_SQL = _current_sql("social", "'github'", "stars", "repo") + """
+SELECT CAST(row_number() OVER (ORDER BY value DESC, org, repo) AS INTEGER) AS rank,
+       org, repo, value AS stars, time
+FROM cur ORDER BY value DESC, org, repo LIMIT 10
+"""
+
+ORG_ADOPTION_SUMMARY_SQL = _current_sql("usage", "'dockerhub', 'vagrantup'", "pulls", "image") + """
+SELECT platform, org, count(*) AS images, sum(value) AS pulls, max(time) AS last_time
+FROM cur GROUP BY platform, org
+"""
+
+LATEST_LEVELS_NO_CUTOFF_SQL = f"""
+WITH {_SETTLED_SQL}
+SELECT {_KEY_SQL}, max(time) AS time, arg_max(value, time) AS value
+FROM settled GROUP BY ALL
+"""
+
+
+def _settle_sql(source: str) -> str:
+    return f"""SELECT {_KEY_SQL}, value, time, seq, CAST(time AS DATE) AS date FROM ({source})
+  QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL}, time ORDER BY seq DESC, value DESC) = 1"""

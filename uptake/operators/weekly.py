@@ -135,3 +135,71 @@ def release_totals_by_week(countme: DataFrame) -> DataFrame:
                         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                         F.coalesce("os_names", F.lit(0)).cast("bigint").alias("os_names")))
     return by_release.unionByName(all_rows)
+
+
+# Reference SQL (DuckDB) over tables registered under their names, stating
+# what the weekly reports return with the default as_of.  DuckDB's LIKE has
+# no escape character, so a backslash is literal there as well.
+_EPEL_TARGETS_SQL = """
+t AS (SELECT target_id, org, coalesce(nullif(query, ''), org) AS pat
+      FROM targets WHERE source = 'epel'),
+rel AS (SELECT os_name, weeknum, regexp_extract(repo_tag, '^epel-([0-9]+)$', 1) AS version,
+               coalesce(hits, 0) AS hits
+        FROM countme WHERE regexp_full_match(repo_tag, 'epel-[0-9]+'))"""
+
+WEEKLY_HITS_SQL = f"""
+WITH {_EPEL_TARGETS_SQL},
+m AS (SELECT t.target_id, t.org, rel.version, sum(rel.hits) AS hits
+      FROM t JOIN rel ON upper(rel.os_name) LIKE upper(t.pat)
+      WHERE rel.weeknum = (SELECT max(weeknum) FROM countme)
+      GROUP BY t.target_id, t.org, rel.version)
+SELECT target_id, org, version, CAST(hits AS BIGINT) AS hits,
+       TIMESTAMPTZ '2026-12-01 00:00:00+00' AS ts FROM m
+UNION ALL
+SELECT t.target_id, t.org, 'all', CAST(coalesce(sum(m.hits), 0) AS BIGINT),
+       TIMESTAMPTZ '2026-12-01 00:00:00+00'
+FROM t LEFT JOIN m USING (target_id) GROUP BY t.target_id, t.org
+"""
+
+WEEKLY_HITS_HISTORY_SQL = f"""
+WITH {_EPEL_TARGETS_SQL},
+m AS (SELECT t.target_id, t.org, rel.weeknum, rel.version, sum(rel.hits) AS hits
+      FROM t JOIN rel ON upper(rel.os_name) LIKE upper(t.pat)
+      GROUP BY t.target_id, t.org, rel.weeknum, rel.version),
+weeks AS (SELECT DISTINCT weeknum FROM countme)
+SELECT target_id, org, weeknum, version, CAST(hits AS BIGINT) AS hits FROM m
+UNION ALL
+SELECT t.target_id, t.org, weeks.weeknum, 'all',
+       CAST(coalesce((SELECT sum(m.hits) FROM m WHERE m.target_id = t.target_id
+                      AND m.weeknum = weeks.weeknum), 0) AS BIGINT)
+FROM t, weeks
+"""
+
+RELEASE_SHARE_SQL = f"""
+WITH h AS ({WEEKLY_HITS_SQL})
+SELECT r.target_id, r.version, r.hits,
+       CASE WHEN a.hits <> 0 THEN r.hits / a.hits END AS share
+FROM h r JOIN h a ON a.target_id = r.target_id AND a.version = 'all'
+WHERE r.version <> 'all'
+"""
+
+OS_MATCH_AUDIT_SQL = f"""
+WITH {_EPEL_TARGETS_SQL}
+SELECT t.target_id, rel.os_name, count(*) AS rows, CAST(sum(rel.hits) AS BIGINT) AS hits
+FROM t JOIN rel ON upper(rel.os_name) LIKE upper(t.pat)
+WHERE rel.weeknum = (SELECT max(weeknum) FROM countme)
+GROUP BY t.target_id, rel.os_name
+"""
+
+RELEASE_TOTALS_BY_WEEK_SQL = """
+WITH rel AS (SELECT os_name, weeknum, regexp_extract(repo_tag, '^epel-([0-9]+)$', 1) AS version,
+                    coalesce(hits, 0) AS hits
+             FROM countme WHERE regexp_full_match(repo_tag, 'epel-[0-9]+'))
+SELECT weeknum, version, CAST(sum(hits) AS BIGINT) AS hits, count(DISTINCT os_name) AS os_names
+FROM rel GROUP BY weeknum, version
+UNION ALL
+SELECT w.weeknum, 'all', CAST(coalesce(sum(rel.hits), 0) AS BIGINT),
+       count(DISTINCT rel.os_name)
+FROM (SELECT DISTINCT weeknum FROM countme) w LEFT JOIN rel USING (weeknum)
+GROUP BY w.weeknum
+"""

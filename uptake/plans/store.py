@@ -156,25 +156,37 @@ def store_reconcile(spark: SparkSession, tables_dir: str, host: str = M.DEFAULT_
 # ---------------------------------------------------------------- maintenance
 
 def merge_into_store(spark: SparkSession, store: str, messages: DataFrame,
-                     host: str = M.DEFAULT_HOST, quarantine: str | None = None) -> DataFrame:
+                     host: str = M.DEFAULT_HOST, quarantine: str | None = None,
+                     only_touched: bool = False) -> DataFrame:
     """Upsert a batch of messages into the store at ``store``, in place.
 
-    Only the (measurement, date) folders the batch touches are read, settled
-    together with the batch and rewritten; a later seq replaces a value at
-    the same key and time, and fields absent from the batch keep their old
+    Afterwards the store holds exactly the settled union of its rows and the
+    batch: a later seq replaces a value at the same key and time, ties go to
+    the greater value, and fields absent from the batch keep their old
     values.  Merging the same batch again changes nothing.
+
+    Settling is a per-key maximum, so it composes: with ``only_touched`` only
+    the (measurement, date) folders the batch touches are read, settled with
+    the batch and rewritten.  That is exact when the store is already settled
+    (for instance kept so by ``compact_store``); otherwise the whole store is
+    settled.
     """
     rows, rejects = M.ingest(messages, host)
     staged_rows = rows.checkpoint()
     if quarantine:
         rejects.write.mode("append").parquet(quarantine)
-    touched = staged_rows.select("measurement", "date").distinct()
-    existing = read_store(spark, store).join(F.broadcast(touched), ["measurement", "date"],
-                                             "left_semi")
+    existing = read_store(spark, store)
+    if only_touched:
+        # (measurement, date) pairs are bounded by the calendar, not the data.
+        touched = staged_rows.select("measurement", "date").distinct()
+        existing = existing.join(F.broadcast(touched), ["measurement", "date"], "left_semi")
     merged = S.resolve_points(existing.unionByName(staged_rows))
     staging = run_dir(spark, "store_merge/staging")
     write_series(merged, staging, mode="overwrite")
-    overwrite_partitions(read_store(spark, staging), store)
+    if only_touched:
+        overwrite_partitions(read_store(spark, staging), store)
+    else:
+        write_series(read_store(spark, staging), store, mode="overwrite")
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
 
 
@@ -188,3 +200,26 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     write_series(S.resolve_points(read_store(spark, store)), staging, mode="overwrite")
     write_series(read_store(spark, staging), store, mode="overwrite")
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the merge and the reconciliation: settling over
+# the store plus the ingested log, and log-side against store-side points.
+STORE_MERGE_SQL = (
+    "WITH ing AS (" + M.INGEST_ROWS_SQL + "),\n"
+    "u AS (SELECT measurement, host, platform, org, image, repo, field, value, time, seq FROM series"
+    " UNION ALL SELECT measurement, host, platform, org, image, repo, field, value, time, seq FROM ing)\n"
+    + S._settle_sql("SELECT * FROM u"))
+
+STORE_RECONCILE_SQL = (
+    "WITH ing AS (" + M.INGEST_ROWS_SQL + "),\n"
+    "l AS (" + S._settle_sql("SELECT * FROM ing") + "),\n"
+    "s AS (" + S._settle_sql("SELECT * FROM series") + ")\n"
+    "SELECT l.measurement, l.host, l.platform, l.org, l.image, l.repo, l.field, l.time,\n"
+    "       l.value AS log_value, s.value AS store_value,\n"
+    "       CASE WHEN s.measurement IS NULL THEN 'missing' ELSE 'different' END AS status\n"
+    "FROM l LEFT JOIN s ON l.measurement IS NOT DISTINCT FROM s.measurement\n"
+    "  AND l.host IS NOT DISTINCT FROM s.host AND l.platform IS NOT DISTINCT FROM s.platform\n"
+    "  AND l.org IS NOT DISTINCT FROM s.org AND l.image IS NOT DISTINCT FROM s.image\n"
+    "  AND l.repo IS NOT DISTINCT FROM s.repo AND l.field IS NOT DISTINCT FROM s.field\n"
+    "  AND l.time = s.time\n"
+    "WHERE s.measurement IS NULL OR s.value IS DISTINCT FROM l.value")
