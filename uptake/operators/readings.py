@@ -173,7 +173,7 @@ def source_readings(targets: DataFrame, responses: DataFrame, source: str,
     out = pairs.select(
         *PAIR_COLUMNS, "body_id",
         F.date_trunc("second", "fetched_at").alias("ts"),
-        *[values[c].alias(c) for c in COUNTERS[source]],
+        *[F.when(error.isNull(), values[c]).alias(c) for c in COUNTERS[source]],
         error.alias("error"))
     return out.dropDuplicates(["target_id", "fetched_at", "body_id"])
 
