@@ -71,73 +71,104 @@ def route(messages: DataFrame, subscriptions: dict | None = None) -> DataFrame:
             .where(F.col("measurement").isNotNull()))
 
 
-def topic_tags(topic="topic") -> dict[str, Column]:
-    """platform, org, image and repo of a topic by the first fitting pattern."""
+def topic_pattern(topic="topic") -> Column:
+    """1-based index of the first topic pattern that fits; NULL if none."""
     topic = F.col(topic) if isinstance(topic, str) else topic
-    parts: dict[str, list[Column]] = {t: [] for t in TAGS}
-    fitted_before = F.lit(False)
-    for regex, groups, constants in TOPIC_PATTERNS:
-        fits = topic.rlike(regex) & ~fitted_before
-        for i, tag in enumerate(groups, start=1):
-            parts[tag].append(F.when(fits, F.regexp_extract(topic, regex, i)))
-        for tag, value in constants.items():
-            parts[tag].append(F.when(fits, F.lit(value)))
-        fitted_before = fitted_before | topic.rlike(regex)
-    return {t: (F.coalesce(*c) if c else F.lit(None).cast("string")).alias(t)
-            for t, c in parts.items()}
+    expr = None
+    for i, (regex, _, _) in enumerate(TOPIC_PATTERNS, start=1):
+        expr = (F.when(topic.rlike(regex), F.lit(i)) if expr is None
+                else expr.when(topic.rlike(regex), F.lit(i)))
+    return expr
+
+
+def topic_tags(topic="topic", pattern="_pattern") -> dict[str, Column]:
+    """platform, org, image and repo of a topic by the first fitting pattern.
+
+    ``pattern`` names a column holding ``topic_pattern(topic)``, so each
+    topic is matched once and only the chosen pattern's groups are extracted.
+    """
+    topic = F.col(topic) if isinstance(topic, str) else topic
+    idx = F.col(pattern)
+    out = {}
+    for tag in TAGS:
+        expr = None
+        for i, (regex, groups, constants) in enumerate(TOPIC_PATTERNS, start=1):
+            if tag in groups:
+                value = F.regexp_extract(topic, regex, groups.index(tag) + 1)
+            elif tag in constants:
+                value = F.lit(constants[tag])
+            else:
+                continue
+            expr = (F.when(idx == i, value) if expr is None else expr.when(idx == i, value))
+        out[tag] = (expr if expr is not None else F.lit(None).cast("string")).alias(tag)
+    return out
+
+
+def with_tags(df: DataFrame, topic: str = "topic") -> DataFrame:
+    """Add the tag columns of ``topic``."""
+    staged = df.withColumn("_pattern", topic_pattern(topic))
+    return staged.select("*", *topic_tags(topic).values()).drop("_pattern")
 
 
 def parse_topics(messages: DataFrame, subscriptions: dict | None = None) -> DataFrame:
     """One row per distinct routed topic with its measurement and tags."""
     topics = route(messages.select("topic").distinct(), subscriptions)
-    return topics.select("topic", "measurement", *topic_tags("topic").values())
+    return with_tags(topics).select("topic", "measurement", *TAGS)
+
 
+def with_decoded(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``fields`` (map of numeric keys to double), ``time`` and ``error``.
 
-def decoded(payload="payload") -> dict[str, Column]:
-    """``fields`` (map of numeric keys to double), ``time`` and ``error``."""
+    The payload is parsed once into a column and each later step reads that
+    column: Spark does not inline a costly expression that is referenced more
+    than once.  ``fields`` is NULL on a rejected message, so exploding it
+    yields exactly the storable fields, with no filter on ``error`` (a filter
+    would be pushed below these projections and re-parse every payload).
+    """
     doc = parse_body(payload)
-    obj = object_of(doc)
-    ts = get_variant(doc, "$.ts")
-    time = parse_ts(F.when(json_kind(ts) == "STRING", get_as(ts, "$", "string")))
-    numeric = F.map_filter(obj, lambda k, v: (k != "ts") & is_json_number(v))
-    fields = F.transform_values(numeric, lambda k, v: get_as(v, "$", "double"))
-    error = (F.when(~is_json_object(doc) | obj.isNull(), F.lit("bad_json"))
-             .when(time.isNull(), F.lit("bad_ts"))
-             .when(F.size(fields) == 0, F.lit("no_fields")))
-    return {"fields": fields, "time": time, "error": error}
+    staged = (messages.withColumn("_doc", doc)
+              .withColumn("_obj", object_of("_doc"))
+              .withColumn("_ts", get_variant("_doc", "$.ts")))
+    time = parse_ts(F.when(json_kind("_ts") == "STRING", get_as("_ts", "$", "string")))
+    numeric = F.map_filter("_obj", lambda k, v: (k != "ts") & is_json_number(v))
+    staged = (staged.withColumn("time", time)
+              .withColumn("_fields", F.transform_values(
+                  numeric, lambda k, v: get_as(v, "$", "double"))))
+    error = (F.when(F.col("_obj").isNull(), F.lit("bad_json"))
+             .when(F.col("time").isNull(), F.lit("bad_ts"))
+             .when(F.size("_fields") == 0, F.lit("no_fields")))
+    return (staged.withColumn("error", error)
+            .withColumn("fields", F.when(F.col("error").isNull(), F.col("_fields")))
+            .drop("_doc", "_obj", "_ts", "_fields"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Per message: ``fields``, ``time`` and ``error`` (NULL when storable)."""
-    d = decoded("payload")
-    return messages.select("*", d["fields"].alias("fields"), d["time"].alias("time"),
-                           d["error"].alias("error"))
+    return with_decoded(messages)
+
+
+def _no_field() -> Column:
+    return F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                            F.lit(None).cast("double").alias("value")))
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """One row per message and numeric field; a failing message gives one row
     with its error and NULL field, value and time."""
     dec = decode(messages)
-    good = (dec.where(F.col("error").isNull())
-            .select("topic", "seq", F.explode("fields").alias("field", "value"),
-                    "time", "error"))
-    bad = dec.where(F.col("error").isNotNull()).select(
-        "topic", "seq", F.lit(None).cast("string").alias("field"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("timestamp").alias("time"), "error")
-    return good.unionByName(bad)
+    entries = F.coalesce(F.map_entries("fields"), _no_field())
+    return (dec.select("topic", "seq", "time", "error", F.explode_outer(entries).alias("e"))
+            .select("topic", "seq", F.col("e.key").alias("field"),
+                    F.col("e.value").alias("value"),
+                    F.when(F.col("error").isNull(), F.col("time")).alias("time"), "error"))
 
 
 def points_with_errors(messages: DataFrame, host: str = DEFAULT_HOST,
                        subscriptions: dict | None = None) -> DataFrame:
     """Routed messages with tags, fields, time and decode ``error``."""
-    routed = route(messages, subscriptions)
-    d = decoded("payload")
-    tags = topic_tags("topic")
-    return routed.select(
-        "topic", "payload", "seq", "measurement", F.lit(host).alias("host"),
-        *tags.values(), d["fields"].alias("fields"), d["time"].alias("time"),
-        d["error"].alias("error"))
+    routed = route(messages, subscriptions).select(
+        "topic", "payload", "seq", "measurement", F.lit(host).alias("host"))
+    return with_decoded(with_tags(routed))
 
 
 def tag_map(cols=("host", *TAGS)) -> Column:
@@ -151,27 +182,41 @@ def ingest_points(messages: DataFrame, host: str = DEFAULT_HOST,
                   subscriptions: dict | None = None) -> DataFrame:
     """One point per storable routed message: measurement, tags, fields, time, seq."""
     pts = points_with_errors(messages, host, subscriptions)
-    return (pts.where(F.col("error").isNull())
+    return (pts.where(F.col("fields").isNotNull())
             .select("measurement", tag_map().alias("tags"), "fields", "time", "seq"))
 
 
 def to_series_rows(points: DataFrame) -> DataFrame:
-    """Series rows (one per field) of points that carry tag columns."""
+    """Series rows (one per field) of points that carry tag columns; points
+    whose ``fields`` is NULL (rejected messages) give none."""
     return (points.select("measurement", "host", *TAGS,
-                          F.explode("fields").alias("field", "value"), "time", "seq")
+                          F.explode_outer("fields").alias("field", "value"), "time", "seq")
+            .where(F.col("field").isNotNull())
             .withColumn("date", F.to_date("time"))
             .select(*schemas.SERIES_COLUMNS))
 
 
+def for_staging(points: DataFrame) -> DataFrame:
+    """Points trimmed for a checkpoint: the payload is kept only on rejected
+    messages, the only rows that still need it."""
+    return points.withColumn(
+        "payload", F.when(F.col("error").isNotNull(), F.col("payload")))
+
+
+def rejects_of(points: DataFrame) -> DataFrame:
+    """Routed messages that fail decoding, with their error."""
+    return (points.where(F.col("error").isNotNull())
+            .select("topic", "payload", "seq", "measurement", "error"))
+
+
 def ingest(messages: DataFrame, host: str = DEFAULT_HOST,
            subscriptions: dict | None = None):
     """``(rows, rejects)``: series rows of storable messages, and routed
-    messages that fail decoding with their error."""
+    messages that fail decoding with their error.  When both are written,
+    persist or checkpoint ``points_with_errors`` first and use
+    ``to_series_rows`` and ``rejects_of`` on it."""
     pts = points_with_errors(messages, host, subscriptions)
-    rows = to_series_rows(pts.where(F.col("error").isNull()))
-    rejects = (pts.where(F.col("error").isNotNull())
-               .select("topic", "payload", "seq", "measurement", "error"))
-    return rows, rejects
+    return to_series_rows(pts), rejects_of(pts)
 
 
 def _escape(col: Column, chars: str) -> Column:
@@ -212,7 +257,7 @@ def export_lines(messages: DataFrame, host: str = DEFAULT_HOST,
                  subscriptions: dict | None = None) -> DataFrame:
     """Line-protocol text of every ingested point, tagged with its topic."""
     pts = points_with_errors(messages, host, subscriptions)
-    return line_protocol(pts.where(F.col("error").isNull())
+    return line_protocol(pts.where(F.col("fields").isNotNull())
                          .select("measurement", "topic", tag_map().alias("tags"),
                                  "fields", "time"))
 

@@ -53,7 +53,8 @@ def ranking_pages(responses: DataFrame, url: str) -> DataFrame:
 def ranking_table_rows(responses: DataFrame, endpoints: dict | None = None) -> DataFrame:
     """Every candidate row of every distinct landed ranking page."""
     pages = ranking_pages(responses, ranking_url(endpoints))
-    return (pages.select("url", "fetched_at", F.explode("rows").alias("r"))
+    return (pages.select("url", "fetched_at", F.explode_outer("rows").alias("r"))
+            .where(F.col("r").isNotNull())
             .select("url", "fetched_at",
                     F.col("r.position").cast("int").alias("position"),
                     F.col("r.name").alias("name"),
@@ -77,7 +78,8 @@ def page_rank_pairs(targets: DataFrame, responses: DataFrame,
             .withColumn("valid", regex_is_valid("pattern")))
     plan = small_side(plan)
     pages = ranking_pages(responses, url).drop("body").cache()
-    rows = pages.select("url", "fetched_at", "body_id", F.explode("rows").alias("r"))
+    rows = (pages.select("url", "fetched_at", "body_id", F.explode_outer("rows").alias("r"))
+            .where(F.col("r").isNotNull()))
     valid = plan.where("valid").select("url", "target_id", "pattern")
     first = (rows.join(valid, "url")
              .where(regex_search(F.col("r.name"), F.col("pattern")))
@@ -114,10 +116,14 @@ def ranking_leaderboard(responses: DataFrame, k: int = 10,
     The newest page is the greatest fetched_at, ties going to the greater
     body in byte order, among pages that have ranking rows.
     """
-    pages = ranking_pages(responses, ranking_url(endpoints)).where(F.size("rows") > 0)
-    newest = pages.agg(F.max(F.struct("fetched_at", "body")).alias("p"))
-    top = newest.select(F.col("p.fetched_at").alias("fetched_at"),
-                        F.explode(parse_ranking(F.col("p.body"))).alias("r"))
+    pages = ranking_pages(responses, ranking_url(endpoints))
+    # The condition sits inside the aggregate: as a filter it would be pushed
+    # below the parse and run the parser twice.
+    newest = pages.agg(F.max(F.when(F.size("rows") > 0, F.struct("fetched_at", "body", "rows")))
+                       .alias("p"))
+    top = (newest.select(F.col("p.fetched_at").alias("fetched_at"),
+                         F.explode_outer(F.col("p.rows")).alias("r"))
+           .where(F.col("r").isNotNull()))
     rank = _plain_int(F.col("r.rank_text"))
     return (top.select(F.col("r.position").cast("int").alias("position"),
                        F.col("r.name").alias("name"), rank.alias("rank"),
@@ -129,7 +135,8 @@ def ranking_leaderboard(responses: DataFrame, k: int = 10,
 def ranking_movers(responses: DataFrame, endpoints: dict | None = None) -> DataFrame:
     """Per listed name: pages listing it, first and last rank, and the climb."""
     rows = (ranking_pages(responses, ranking_url(endpoints))
-            .select("fetched_at", "body_id", F.explode("rows").alias("r"))
+            .select("fetched_at", "body_id", F.explode_outer("rows").alias("r"))
+            .where(F.col("r").isNotNull())
             .select("fetched_at", "body_id", F.col("r.name").alias("name"),
                     _plain_int(F.col("r.rank_text")).alias("rank"))
             .where(F.col("rank").isNotNull()))

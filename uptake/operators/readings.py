@@ -113,10 +113,14 @@ def _string_at(x: Column, path: str) -> Column:
     return F.when(json_kind(v) == "STRING", get_as(v, "$", "string"))
 
 
-def _box(doc: Column, name: Column):
+def _chosen_box(doc: Column, name: Column) -> Column:
+    """First element of ``boxes`` whose name equals the target's exactly."""
     boxes = array_of(doc, "$.boxes")
-    chosen = F.try_element_at(
+    return F.try_element_at(
         F.filter(boxes, lambda b: _string_at(b, "$.name") == name), F.lit(1))
+
+
+def _box(doc: Column, chosen: Column):
     status = counter_status(chosen, "$.downloads")
     values = {"pulls": counter_value(chosen, "$.downloads")}
     error = (F.when(~is_json_object(doc), F.lit("bad_json"))
@@ -131,8 +135,7 @@ def _named(key: str):
     return lambda e: get_as(e, "$.name", "string") == key
 
 
-def _chat(doc: Column):
-    records = array_of(doc, "$")
+def _chat(records: Column):
     incomplete = F.exists(records, lambda e: get_variant(e, "$.name").isNull()
                           | get_variant(e, "$.value").isNull())
     values, bad = {}, []
@@ -146,19 +149,35 @@ def _chat(doc: Column):
     return values, error
 
 
-def reading_exprs(source: str, doc: Column | None = None,
-                  name: Column | None = None):
-    """Counter columns and reject reason of one source's parsed body."""
-    doc = F.col("doc") if doc is None else doc
-    name = F.col("name") if name is None else name
+# Per-source intermediate columns, computed once per pair before the
+# counters that read them several times.
+_STAGED = {
+    "vagrantup": ("_chosen", lambda: _chosen_box(F.col("doc"), F.col("name"))),
+    "mattermost": ("_records", lambda: array_of(F.col("doc"), "$")),
+}
+
+
+def with_staged(pairs: DataFrame, sources) -> DataFrame:
+    """Add the intermediate columns the given sources' counters read."""
+    for s in sources:
+        if s in _STAGED:
+            name, expr = _STAGED[s]
+            pairs = pairs.withColumn(name, F.when(F.col("source") == s, expr()))
+    return pairs
+
+
+def reading_exprs(source: str):
+    """Counter columns and reject reason of one source, over ``doc`` and the
+    columns added by ``with_staged``."""
+    doc = F.col("doc")
     if source in FLAT_KEYS:
         return _flat(source, doc)
     if source == "reddit":
         return _community(doc)
     if source == "vagrantup":
-        return _box(doc, name)
+        return _box(doc, F.col("_chosen"))
     if source == "mattermost":
-        return _chat(doc)
+        return _chat(F.col("_records"))
     raise ValueError(f"not a JSON source: {source}")
 
 
@@ -168,7 +187,7 @@ def source_readings(targets: DataFrame, responses: DataFrame, source: str,
 
     Identical response rows count once per target.
     """
-    pairs = landed_pairs(targets, responses, [source], endpoints)
+    pairs = with_staged(landed_pairs(targets, responses, [source], endpoints), [source])
     values, error = reading_exprs(source)
     out = pairs.select(
         *PAIR_COLUMNS, "body_id",
@@ -220,7 +239,7 @@ def all_json_readings(targets: DataFrame, responses: DataFrame,
     so that all sources share one schema.
     """
     from uptake.functions.columns import format_ts
-    pairs = landed_pairs(targets, responses, sources, endpoints)
+    pairs = with_staged(landed_pairs(targets, responses, sources, endpoints), sources)
     src = F.col("source")
     ts = F.date_trunc("second", "fetched_at")
     error, payload = None, None

@@ -8,7 +8,6 @@ series store and the quarantine of undecodable messages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake import schemas
 from uptake.operators import messages as M
@@ -28,11 +27,10 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store: str,
     Routed messages that fail decoding go to ``quarantine`` with their error.
     Nothing is merged or dropped for lateness; settling happens on read.
     """
-    pts = M.points_with_errors(messages, host).checkpoint()
-    rows = M.to_series_rows(pts.where(F.col("error").isNull()))
+    pts = M.for_staging(M.points_with_errors(messages, host)).checkpoint()
+    rows = M.to_series_rows(pts)
     write_series(rows, store)
-    write_quarantine(pts.where(F.col("error").isNotNull())
-                     .select("topic", "payload", "seq", "measurement", "error"), quarantine)
+    write_quarantine(M.rejects_of(pts), quarantine)
     return rows
 
 

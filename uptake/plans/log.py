@@ -65,15 +65,19 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str,
                         lag=_dt.timedelta(hours=1)) -> DataFrame:
-    """Per topic with a late message: decoded messages, late ones, worst lag."""
-    dec = M.decode(_log(spark, tables_dir)).where(F.col("error").isNull())
-    lateness = F.col("seq") - F.unix_micros("time")
+    """Per topic with a late message: decoded messages, late ones, worst lag.
+
+    Undecodable messages are left out inside the aggregates rather than by a
+    filter, which Spark would push below the decoding and so decode twice.
+    """
+    dec = M.decode(_log(spark, tables_dir))
+    ok = F.col("error").isNull()
+    lateness = F.when(ok, F.col("seq") - F.unix_micros("time"))
     limit = interval_micros(lag)
-    return (dec.select("topic", lateness.alias("lateness"))
+    return (dec.select("topic", ok.alias("ok"), lateness.alias("lateness"))
             .groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.when(F.col("lateness") > limit, 1).otherwise(0))
-                 .cast("bigint").alias("late"),
+            .agg(F.count(F.when(F.col("ok"), 1)).alias("messages"),
+                 F.count(F.when(F.col("lateness") > limit, 1)).alias("late"),
                  F.floor(F.max("lateness") / 1_000_000).cast("bigint")
                  .alias("max_lag_seconds"))
             .where(F.col("late") > 0))
@@ -89,21 +93,18 @@ def unrouted_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def untagged_point_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed topics whose points get no tag but host, so that they collide."""
-    routed = M.route(_log(spark, tables_dir))
-    tags = M.topic_tags("topic")
-    untagged = F.lit(True)
-    for c in tags.values():
-        untagged = untagged & c.isNull()
-    return (routed.where(untagged)
+    routed = M.route(_log(spark, tables_dir)).withColumn("_p", M.topic_pattern("topic"))
+    return (routed.where(F.col("_p").isNull())
             .groupBy("topic", "measurement")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def payload_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored field names per measurement with message and topic counts."""
-    pts = M.points_with_errors(_log(spark, tables_dir)).where(F.col("error").isNull())
+    pts = M.points_with_errors(_log(spark, tables_dir))
     return (pts.select("measurement", "topic", "time",
-                       F.explode(F.map_keys("fields")).alias("field"))
+                       F.explode_outer(F.map_keys("fields")).alias("field"))
+            .where(F.col("field").isNotNull())
             .groupBy("measurement", "field")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("topic").alias("topics"),

@@ -11,7 +11,9 @@ from uptake import schemas
 from uptake.operators import messages as M
 from uptake.operators import series as S
 from uptake.session import run_dir
-from uptake.sources.sinks import export_snapshot, overwrite_partitions, write_series
+from uptake.sources.sinks import (
+    copy_store, export_snapshot, overwrite_partitions, write_series,
+)
 from uptake.sources.tables import load, read_store
 
 DEFAULT_AS_OF = S.DEFAULT_AS_OF
@@ -171,10 +173,10 @@ def merge_into_store(spark: SparkSession, store: str, messages: DataFrame,
     (for instance kept so by ``compact_store``); otherwise the whole store is
     settled.
     """
-    rows, rejects = M.ingest(messages, host)
-    staged_rows = rows.checkpoint()
+    pts = M.for_staging(M.points_with_errors(messages, host)).checkpoint()
+    staged_rows = M.to_series_rows(pts)
     if quarantine:
-        rejects.write.mode("append").parquet(quarantine)
+        M.rejects_of(pts).write.mode("append").parquet(quarantine)
     existing = read_store(spark, store)
     if only_touched:
         # (measurement, date) pairs are bounded by the calendar, not the data.
@@ -186,7 +188,7 @@ def merge_into_store(spark: SparkSession, store: str, messages: DataFrame,
     if only_touched:
         overwrite_partitions(read_store(spark, staging), store)
     else:
-        write_series(read_store(spark, staging), store, mode="overwrite")
+        copy_store(read_store(spark, staging), store)
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
 
 
@@ -198,7 +200,7 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """
     staging = run_dir(spark, "store_compaction/staging")
     write_series(S.resolve_points(read_store(spark, store)), staging, mode="overwrite")
-    write_series(read_store(spark, staging), store, mode="overwrite")
+    copy_store(read_store(spark, staging), store)
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
 
 

@@ -16,14 +16,27 @@ def publish(messages: DataFrame, path: str) -> None:
 def write_series(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write series rows partitioned by measurement and date.
 
-    Rows are not shuffled by their partition values: a busy day of a hot
-    measurement would then land in one task.  Each task writes its own file
-    per folder it touches instead (Spark sorts locally by partition values).
+    Rows are range-partitioned on (measurement, date, time) first, so each
+    task writes a contiguous slice: a folder gets few files even when late
+    data spreads a batch over a year of dates (unclustered, every task would
+    write a file into every date it touches), and a busy day of a hot
+    measurement is split across tasks by time instead of landing in one.
     """
     (rows.select(*schemas.SERIES_COLUMNS)
+     .repartitionByRange("measurement", "date", "time")
      .write.mode(mode).partitionBy("measurement", "date").parquet(path))
 
 
+def copy_store(staged: DataFrame, path: str) -> None:
+    """Overwrite the store at ``path`` with an already clustered store.
+
+    Every staged file lies in one folder, so a plain partitioned write keeps
+    the layout without another shuffle.
+    """
+    (staged.select(*schemas.SERIES_COLUMNS)
+     .write.mode("overwrite").partitionBy("measurement", "date").parquet(path))
+
+
 def overwrite_partitions(rows: DataFrame, path: str) -> None:
     """Replace only the (measurement, date) folders that ``rows`` touch."""
     (rows.select(*schemas.SERIES_COLUMNS)

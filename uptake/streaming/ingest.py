@@ -12,7 +12,6 @@ repeats that settling removes on read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.operators import messages as M
 from uptake.sources.sinks import write_quarantine, write_series
@@ -30,10 +29,8 @@ def start_ingest(spark: SparkSession, log_dir: str, store: str, quarantine: str,
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         pts = M.points_with_errors(batch, host).persist()
         try:
-            write_series(M.to_series_rows(pts.where(F.col("error").isNull())), store)
-            write_quarantine(pts.where(F.col("error").isNotNull())
-                             .select("topic", "payload", "seq", "measurement", "error"),
-                             quarantine)
+            write_series(M.to_series_rows(pts), store)
+            write_quarantine(M.rejects_of(pts), quarantine)
         finally:
             pts.unpersist()
 
