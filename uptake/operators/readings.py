@@ -68,14 +68,16 @@ def landed_pairs(targets: DataFrame, responses: DataFrame, sources,
     Adds ``body_id`` (SHA-256 of the body, the identity of a response row
     together with url and fetched_at) and ``doc``, the parsed body.
     """
-    plan = (plan_requests(targets, endpoints)
-            .where(F.col("source").isin(*sources))
-            .select("target_id", "source", "org", "name", "url"))
-    landed = responses.select(
-        "url", "fetched_at",
-        F.sha2(F.col("body"), 256).alias("body_id"),
-        parse_body("body").alias("doc"))
-    return landed.join(small_side(plan), "url")
+    plan = small_side(plan_requests(targets, endpoints)
+                      .where(F.col("source").isin(*sources))
+                      .select("target_id", "source", "org", "name", "url"))
+    # Only bodies some target wants are hashed and parsed.
+    wanted = small_side(plan.select("url").distinct())
+    landed = (responses.join(wanted, "url", "left_semi")
+              .select("url", "fetched_at",
+                      F.sha2(F.col("body"), 256).alias("body_id"),
+                      parse_body("body").alias("doc")))
+    return landed.join(plan, "url")
 
 
 def _flat(source: str, doc: Column):
@@ -194,7 +196,10 @@ def source_readings(targets: DataFrame, responses: DataFrame, source: str,
         F.date_trunc("second", "fetched_at").alias("ts"),
         *[F.when(error.isNull(), values[c]).alias(c) for c in COUNTERS[source]],
         error.alias("error"))
-    return out.dropDuplicates(["target_id", "fetched_at", "body_id"])
+    # Every column is a function of the target and the response row, so a
+    # distinct over all of them removes exactly the identical response rows;
+    # it plans as a hash aggregate, where a subset de-duplication would sort.
+    return out.distinct()
 
 
 def readings(targets: DataFrame, responses: DataFrame, source: str,
@@ -254,7 +259,10 @@ def all_json_readings(targets: DataFrame, responses: DataFrame,
         *PAIR_COLUMNS, "body_id", ts.alias("ts"),
         error.alias("error"),
         F.when(error.isNull(), payload).alias("payload"))
-    return out.dropDuplicates(["target_id", "fetched_at", "body_id"])
+    # Every column is a function of the target and the response row, so a
+    # distinct over all of them removes exactly the identical response rows;
+    # it plans as a hash aggregate, where a subset de-duplication would sort.
+    return out.distinct()
 
 
 def rejects_of(pairs: DataFrame) -> DataFrame:
