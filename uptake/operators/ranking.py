@@ -71,23 +71,19 @@ def page_rank_pairs(targets: DataFrame, responses: DataFrame,
     not plain digits).
     """
     url = ranking_url(endpoints)
-    plan = (plan_requests(targets, endpoints)
-            .where(F.col("source") == "distrowatch")
-            .select("target_id", "source", "org", "name", "url",
-                    target_pattern().alias("pattern"))
-            .withColumn("valid", regex_is_valid("pattern")))
-    plan = small_side(plan)
-    pages = ranking_pages(responses, url).drop("body").cache()
-    rows = (pages.select("url", "fetched_at", "body_id", F.explode_outer("rows").alias("r"))
-            .where(F.col("r").isNotNull()))
-    valid = plan.where("valid").select("url", "target_id", "pattern")
-    first = (rows.join(valid, "url")
-             .where(regex_search(F.col("r.name"), F.col("pattern")))
-             .groupBy("target_id", "fetched_at", "body_id")
-             .agg(F.min(F.struct(F.col("r.position"), F.col("r.rank_text"),
-                                 F.col("r.hits_text"))).alias("m")))
-    pairs = pages.select("url", "fetched_at", "body_id").join(plan, "url")
-    out = pairs.join(first, ["target_id", "fetched_at", "body_id"], "left")
+    plan = small_side(plan_requests(targets, endpoints)
+                      .where(F.col("source") == "distrowatch")
+                      .select("target_id", "source", "org", "name", "url",
+                              target_pattern().alias("pattern")))
+    # Each page is parsed once; every (page, target) pair then scans the
+    # page's rows for the first name its pattern finds.  The search runs only
+    # for valid patterns: CASE evaluates just the branch it takes.
+    pages = ranking_pages(responses, url).drop("body")
+    pairs = (pages.join(plan, "url")
+             .withColumn("valid", regex_is_valid("pattern")))
+    first = F.when(F.col("valid"), F.try_element_at(
+        F.filter("rows", lambda r: regex_search(r["name"], F.col("pattern"))), F.lit(1)))
+    out = pairs.withColumn("m", first)
     rank = _plain_int(F.col("m.rank_text"))
     hits = _plain_int(F.col("m.hits_text"))
     error = (F.when(~F.col("valid"), F.lit("bad_query"))

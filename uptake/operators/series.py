@@ -80,17 +80,29 @@ def _last(value="value") -> F.Column:
     return F.max(F.struct("time", value))[value]
 
 
-def downsample(settled: DataFrame, every="1 minute", fn: str = "last") -> DataFrame:
-    """Per series and epoch-aligned bucket [b, b + every) holding points."""
+def downsample(series: DataFrame, every="1 minute", fn: str = "last",
+               settled: bool = False) -> DataFrame:
+    """Per series and epoch-aligned bucket [b, b + every) holding points.
+
+    ``last`` is read from raw rows directly (see ``_latest``); ``mean``,
+    ``min`` and ``max`` settle the rows first unless ``settled`` says they
+    already are.
+    """
     step = interval_micros(every)
     bucket = F.timestamp_micros(F.floor(F.unix_micros("time") / step) * step)
-    reducers = {"last": _last(), "mean": F.avg("value"),
-                "min": F.min("value"), "max": F.max("value")}
-    if fn not in reducers:
-        raise ValueError(f"fn must be one of {sorted(reducers)}")
-    return (settled.withColumn("bucket", bucket)
+    if fn not in ("last", "mean", "min", "max"):
+        raise ValueError("fn must be one of last, mean, min, max")
+    if fn == "last":
+        return (series.withColumn("bucket", bucket)
+                .groupBy(*SERIES_KEY, "bucket")
+                .agg(_latest(SERIES_KEY).alias("m"))
+                .select(*SERIES_KEY, F.col("bucket").alias("time"),
+                        F.col("m.value").alias("value")))
+    points = series if settled else resolve_points(series)
+    reducer = {"mean": F.avg("value"), "min": F.min("value"), "max": F.max("value")}[fn]
+    return (points.withColumn("bucket", bucket)
             .groupBy(*SERIES_KEY, "bucket")
-            .agg(reducers[fn].alias("value"))
+            .agg(reducer.alias("value"))
             .select(*SERIES_KEY, F.col("bucket").alias("time"), "value"))
 
 
@@ -103,19 +115,35 @@ def hourly_summary(settled: DataFrame) -> DataFrame:
                  _last().alias("last")))
 
 
+def _latest(by) -> F.Column:
+    """Per group of raw rows: ``max(struct(time, seq, value))``.
+
+    The greatest time, then at that time the greatest seq, then the greatest
+    value: exactly the settled value at the group's latest time, in one
+    partially aggregated pass with no settling shuffle first.
+    """
+    return F.max(F.struct("time", "seq", "value"))
+
+
 def latest_levels(series: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Settled value of every series at its latest time before ``as_of``."""
-    settled = resolve_points(series.where(F.col("time") < _ts(as_of)))
-    return (settled.groupBy(*SERIES_KEY)
-            .agg(F.max(F.struct("time", "value")).alias("m"))
+    rows = series if as_of is None else series.where(F.col("time") < _ts(as_of))
+    return (rows.groupBy(*SERIES_KEY)
+            .agg(_latest(SERIES_KEY).alias("m"))
             .select(*SERIES_KEY, F.col("m.time").alias("time"),
                     F.col("m.value").alias("value")))
 
 
-def daily_growth(settled: DataFrame) -> DataFrame:
-    """Last level per series and day, and its change from the previous day held."""
-    daily = (settled.groupBy(*SERIES_KEY, "date")
-             .agg(_last().alias("last")))
+def daily_growth(series: DataFrame) -> DataFrame:
+    """Last level per series and day, and its change from the previous day held.
+
+    The day's last level comes straight from the raw rows (see ``_latest``);
+    the window then runs over per-day rows, of which a series has at most one
+    per calendar day.
+    """
+    daily = (series.groupBy(*SERIES_KEY, "date")
+             .agg(_latest(SERIES_KEY).alias("m"))
+             .select(*SERIES_KEY, "date", F.col("m.value").alias("last")))
     w = Window.partitionBy(*SERIES_KEY).orderBy("date")
     return (daily.withColumn("prev_date", F.lag("date").over(w))
             .withColumn("growth", F.col("last") - F.lag("last").over(w))

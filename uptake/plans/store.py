@@ -44,7 +44,7 @@ def read_series(spark: SparkSession, tables_dir: str, measurement: str = "usage"
 def downsample(spark: SparkSession, tables_dir: str, every="1 minute",
                fn: str = "last") -> DataFrame:
     """Each settled series reduced to fixed time buckets."""
-    return S.downsample(_settled(spark, tables_dir), every, fn)
+    return S.downsample(_series(spark, tables_dir), every, fn)
 
 
 def chart_read_job(spark: SparkSession, tables_dir: str, measurement: str = "usage",
@@ -53,7 +53,7 @@ def chart_read_job(spark: SparkSession, tables_dir: str, measurement: str = "usa
     """One chart: a settled range read, then bucketed."""
     tags = {"platform": "dockerhub"} if tags is None else tags
     rows = S.read_series(_series(spark, tables_dir), measurement, start, stop, tags, fields)
-    return S.downsample(rows, every, fn)
+    return S.downsample(rows, every, fn, settled=True)
 
 
 # Chart panels of the adoption dashboards: one measurement, tag filter and
@@ -76,7 +76,7 @@ def dashboard_queries(spark: SparkSession, tables_dir: str, panels=None) -> Data
     out = None
     for panel, measurement, tags, fields, every, fn in panels or DASHBOARD_PANELS:
         rows = S.downsample(S.read_series(series, measurement, None, None, tags, fields),
-                            every, fn).withColumn("panel", F.lit(panel))
+                            every, fn, settled=True).withColumn("panel", F.lit(panel))
         out = rows if out is None else out.unionByName(rows)
     return out.select("panel", *schemas.SERIES_KEY, "time", "value")
 
@@ -90,7 +90,7 @@ def latest_levels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.daily_growth(_settled(spark, tables_dir))
+    return S.daily_growth(_series(spark, tables_dir))
 
 
 def level_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
