@@ -1,0 +1,61 @@
+"""The map-based point processors and their chain, on rows made here."""
+
+import datetime as dt
+
+from tests.conftest import rows_of
+from uptake.operators import messages as M
+from uptake.operators import points as PT
+from uptake.sources.tables import load
+
+T = dt.datetime(2024, 1, 2, 3, 4, 5)
+SCHEMA = ("measurement string, tags map<string,string>, fields map<string,double>, "
+          "string_fields map<string,string>, time timestamp, seq bigint")
+
+
+def _pts(spark, tags, string_fields=None):
+    return spark.createDataFrame(
+        [("usage", tags, {"pulls": 1.0}, string_fields or {}, T, 1)], SCHEMA)
+
+
+def test_default_tags_do_not_override(spark):
+    (r,) = PT.add_default_tags(_pts(spark, {"host": "mine"}), "h", {"dc": "x"}).collect()
+    assert r.tags == {"host": "mine", "dc": "x"}
+
+
+def test_tags_and_fields_round_trip(spark):
+    p = PT.tags_to_fields(_pts(spark, {"topic": "t", "a": "1"}, {"topic": "old"}), ["topic"])
+    (r,) = p.collect()
+    assert r.tags == {"a": "1"} and r.string_fields == {"topic": "t"}
+    (r,) = PT.fields_to_tags(p, ["topic"]).collect()
+    assert r.tags == {"a": "1", "topic": "t"} and r.string_fields == {}
+
+
+def test_parse_topic_overrides_and_skips(spark):
+    p = _pts(spark, {"org": "stale"}, {"topic": "stats/social/github/o1/r1"})
+    (r,) = PT.parse_topic(p).collect()
+    assert r.tags == {"platform": "github", "org": "o1", "repo": "r1"}
+    (r,) = PT.parse_topic(_pts(spark, {"host": "h"}, {"topic": "stats/social/x:1"})).collect()
+    assert r.tags == {"host": "h"}
+
+
+def test_keep_and_drop(spark):
+    p = _pts(spark, {"topic": "t", "host": "h"})
+    assert PT.keep_measurements(p, ["social"]).count() == 0
+    (r,) = PT.drop_tags(p, ["topic"]).collect()
+    assert r.tags == {"host": "h"}
+
+
+def test_collect_messages_keeps_duplicates(spark):
+    a = spark.createDataFrame([("t", "{}", 1)], "topic string, payload string, seq bigint")
+    assert PT.collect_messages(a, a, a).count() == 3
+
+
+def test_chain_equals_columnar_ingest(spark, tables_dir):
+    log = load(spark, tables_dir, "messages")
+    chain = PT.point_rows(PT.storable(PT.ingest(log)))
+    rows, _ = M.ingest(log)
+    assert rows_of([r.asDict() for r in chain.collect()], chain.columns) == \
+        rows_of([r.asDict() for r in rows.collect()], rows.columns)
+    printed = []
+    PT.ingest(log, printer=printed.append)
+    assert "topic" in {k for r in printed[0].limit(5).collect() for k in r.tags}

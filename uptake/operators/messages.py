@@ -182,7 +182,7 @@ def ingest_points(messages: DataFrame, host: str = DEFAULT_HOST,
                   subscriptions: dict | None = None) -> DataFrame:
     """One point per storable routed message: measurement, tags, fields, time, seq."""
     pts = points_with_errors(messages, host, subscriptions)
-    return (pts.where(F.col("fields").isNotNull())
+    return (keep_rows(pts, F.col("fields").isNotNull())
             .select("measurement", tag_map().alias("tags"), "fields", "time", "seq"))
 
 
@@ -203,9 +203,21 @@ def for_staging(points: DataFrame) -> DataFrame:
         "payload", F.when(F.col("error").isNotNull(), F.col("payload")))
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """``df.where(cond)`` for a condition on costly computed columns.
+
+    A plain filter is pushed below the projections that compute its inputs
+    and re-evaluates them (here: parses every payload again).  The condition
+    is turned into a generated marker column instead; a filter on generator
+    output stays above the generator.
+    """
+    marker = F.explode_outer(F.when(cond, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", marker).where(F.col("_keep")).drop("_keep")
+
+
 def rejects_of(points: DataFrame) -> DataFrame:
     """Routed messages that fail decoding, with their error."""
-    return (points.where(F.col("error").isNotNull())
+    return (keep_rows(points, F.col("error").isNotNull())
             .select("topic", "payload", "seq", "measurement", "error"))
 
 
@@ -257,7 +269,7 @@ def export_lines(messages: DataFrame, host: str = DEFAULT_HOST,
                  subscriptions: dict | None = None) -> DataFrame:
     """Line-protocol text of every ingested point, tagged with its topic."""
     pts = points_with_errors(messages, host, subscriptions)
-    return line_protocol(pts.where(F.col("fields").isNotNull())
+    return line_protocol(keep_rows(pts, F.col("fields").isNotNull())
                          .select("measurement", "topic", tag_map().alias("tags"),
                                  "fields", "time"))
 

@@ -1,0 +1,154 @@
+"""Points and the configurable chain that turns messages into them.
+
+A *point* has a measurement, a tag map, a numeric field map, a string-field
+map, a time and a seq.  The processors below rewrite those maps with Spark's
+map functions (``map_filter``, ``map_concat``, ``map_zip_with``), so the
+chain stays one narrow projection and runs unchanged on a stream:
+
+    route -> decode -> to_points -> add_default_tags -> tags_to_fields(topic)
+          -> parse_topic -> fields_to_tags(topic) -> [line_protocol]
+          -> keep_measurements -> drop_tags(topic)
+
+``map_concat`` fails on a repeated key, so every merge first removes the
+keys the other side overrides.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from uptake import schemas
+from uptake.operators import messages as M
+
+POINT_COLUMNS = ["measurement", "tags", "fields", "string_fields", "time", "seq", "error"]
+
+
+def _keys_in(keys) -> callable:
+    return lambda k, v: k.isin(*keys)
+
+
+def _keys_not_in(keys) -> callable:
+    return lambda k, v: ~k.isin(*keys)
+
+
+def merge_maps(base: Column, override: Column) -> Column:
+    """``base`` with the entries of ``override`` added, ``override`` winning."""
+    kept = F.map_filter(base, lambda k, v: ~F.map_contains_key(override, k))
+    return F.map_concat(kept, override)
+
+
+def to_points(decoded: DataFrame) -> DataFrame:
+    """Routed, decoded messages to points carrying their topic as a tag."""
+    return decoded.select(
+        "measurement",
+        F.create_map(F.lit("topic"), F.col("topic")).alias("tags"),
+        "fields",
+        F.create_map().cast("map<string,string>").alias("string_fields"),
+        "time", "seq", "error")
+
+
+def add_default_tags(points: DataFrame, host: str, global_tags: dict | None = None) -> DataFrame:
+    """Add ``host`` and the global tags to every point, unless already set."""
+    defaults = {"host": host, **(global_tags or {})}
+    pairs = [x for k, v in defaults.items() for x in (F.lit(k), F.lit(v))]
+    return points.withColumn("tags", merge_maps(F.create_map(*pairs), F.col("tags")))
+
+
+def tags_to_fields(points: DataFrame, keys) -> DataFrame:
+    """Move the given tags into the string fields."""
+    keys = list(keys)
+    moved = F.map_filter("tags", _keys_in(keys))
+    return (points.withColumn("string_fields", merge_maps(F.col("string_fields"), moved))
+            .withColumn("tags", F.map_filter("tags", _keys_not_in(keys))))
+
+
+def fields_to_tags(points: DataFrame, keys) -> DataFrame:
+    """Move the given string fields into the tags."""
+    keys = list(keys)
+    moved = F.map_filter("string_fields", _keys_in(keys))
+    return (points.withColumn("tags", merge_maps(F.col("tags"), moved))
+            .withColumn("string_fields", F.map_filter("string_fields", _keys_not_in(keys))))
+
+
+def parse_topic(points: DataFrame, source_field: str = "topic") -> DataFrame:
+    """Merge the tags the topic patterns extract from a string field into the
+    tag map; extracted tags override equal keys.  A topic no pattern fits
+    adds nothing."""
+    topic = F.try_element_at(F.col("string_fields"), F.lit(source_field))
+    staged = points.withColumn("_topic", topic).withColumn("_pattern", M.topic_pattern("_topic"))
+    parsed = M.topic_tags("_topic", "_pattern")
+    entries = F.array(*[F.struct(F.lit(t).alias("key"), parsed[t].alias("value"))
+                        for t in M.TAGS])
+    extracted = F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+    return (staged.withColumn("tags", merge_maps(F.col("tags"), extracted))
+            .drop("_topic", "_pattern"))
+
+
+def keep_measurements(points: DataFrame, names) -> DataFrame:
+    """Only points of the listed measurements."""
+    return points.where(F.col("measurement").isin(*list(names)))
+
+
+def drop_tags(points: DataFrame, keys) -> DataFrame:
+    """Remove the given tags (and so take them out of the series key)."""
+    return points.withColumn("tags", F.map_filter("tags", _keys_not_in(list(keys))))
+
+
+@dataclass
+class IngestConfig:
+    """Settings of the message-to-point chain."""
+
+    host: str = M.DEFAULT_HOST
+    global_tags: dict = field(default_factory=dict)
+    subscriptions: dict | None = None
+    measurements: tuple = ("usage", "social")
+    dropped_tags: tuple = ("topic",)
+
+
+def ingest(messages: DataFrame, config: IngestConfig | None = None,
+           printer=None) -> DataFrame:
+    """The whole message-to-point chain, identical in batch and streaming.
+
+    Returns points with their ``error`` (NULL when storable).  ``printer``, if
+    given, receives the points after topic parsing and before filtering, as
+    a console or text printer would see them.
+    """
+    config = config or IngestConfig()
+    routed = M.route(messages, config.subscriptions).select("topic", "payload", "seq",
+                                                              "measurement")
+    pts = to_points(M.with_decoded(routed))
+    pts = add_default_tags(pts, config.host, config.global_tags)
+    pts = tags_to_fields(pts, ["topic"])
+    pts = parse_topic(pts, "topic")
+    pts = fields_to_tags(pts, ["topic"])
+    if printer is not None:
+        printer(pts)
+    pts = keep_measurements(pts, config.measurements)
+    return drop_tags(pts, config.dropped_tags)
+
+
+def storable(points: DataFrame) -> DataFrame:
+    """Points that decoded without error (``fields`` is NULL otherwise)."""
+    return M.keep_rows(points, F.col("fields").isNotNull()).drop("error")
+
+
+def collect_messages(*messages: DataFrame) -> DataFrame:
+    """Merge several message flows into one, keeping every duplicate."""
+    out = None
+    for m in messages:
+        m = m.select("topic", "payload", "seq")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def point_rows(points: DataFrame) -> DataFrame:
+    """Series rows (one per field) of points: tags become the tag columns."""
+    tags = {t: F.try_element_at(F.col("tags"), F.lit(t)).alias(t) for t in ["host", *M.TAGS]}
+    return (points.select("measurement", *tags.values(),
+                          F.explode_outer("fields").alias("field", "value"), "time", "seq")
+            .where(F.col("field").isNotNull())
+            .withColumn("date", F.to_date("time"))
+            .select(*schemas.SERIES_COLUMNS))

@@ -61,21 +61,30 @@ def match_os(totals: DataFrame, targets: DataFrame) -> DataFrame:
     return totals.join(pats, F.expr("upper(os_name) LIKE like_pattern"))
 
 
-def weekly_hits(countme: DataFrame, targets: DataFrame,
-                as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Latest-week hits per release and in total (``all``) for each target."""
-    totals = name_totals(release_rows(latest_week(countme)))
-    matched = match_os(totals, targets)
-    by_release = (matched.groupBy("target_id", "org", "version")
-                  .agg(F.sum("hits").alias("hits")))
+def hits_by_release(matched: DataFrame) -> DataFrame:
+    """Hits per target and release, summed over every matching OS name."""
+    return (matched.groupBy("target_id", "org", "version")
+            .agg(F.sum("hits").cast("bigint").alias("hits")))
+
+
+def with_total(by_release: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each distribution target's ``all`` row: the sum of its releases,
+    0 when nothing matched (a left join from the targets, so it is always
+    there, unlike a rollup on empty input)."""
     sums = by_release.groupBy("target_id").agg(F.sum("hits").alias("total"))
     everyone = targets.where(F.col("source") == "epel").select("target_id", "org")
     all_rows = (everyone.join(sums, "target_id", "left")
                 .select("target_id", "org", F.lit("all").alias("version"),
                         F.coalesce("total", F.lit(0)).cast("bigint").alias("hits")))
-    return (by_release.select("target_id", "org", "version",
-                              F.col("hits").cast("bigint").alias("hits"))
-            .unionByName(all_rows)
+    return by_release.select("target_id", "org", "version", "hits").unionByName(all_rows)
+
+
+def weekly_hits(countme: DataFrame, targets: DataFrame,
+                as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Latest-week hits per release and in total (``all``) for each target."""
+    totals = name_totals(release_rows(latest_week(countme)))
+    by_release = hits_by_release(match_os(totals, targets))
+    return (with_total(by_release, targets)
             .withColumn("ts", F.lit(as_of).cast("timestamp")))
 
 

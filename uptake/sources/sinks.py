@@ -27,6 +27,12 @@ def write_series(rows: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("measurement", "date").parquet(path))
 
 
+def write_points(points: DataFrame, path: str) -> None:
+    """Store points (tag and field maps) as one row per field."""
+    from uptake.operators.points import point_rows
+    write_series(point_rows(points), path)
+
+
 def copy_store(staged: DataFrame, path: str) -> None:
     """Overwrite the store at ``path`` with an already clustered store.
 
