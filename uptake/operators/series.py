@@ -2,11 +2,10 @@
 
 The store is written at least once, so one point (series, field, time) may
 have several rows.  ``resolve_points`` settles them: the row with the
-greatest ``seq`` wins, ties going to the greater value.  It is a single
-``groupBy`` with ``max(struct(seq, value))``, which Spark aggregates
-partially on the map side, so repeats of a hot series collapse before the
-shuffle, and the shuffle key includes ``time``, so a hot series spreads
-over all reducers.
+greatest ``seq`` wins, ties going to the greater value.  Its aggregations
+run partially on the map side, so repeats collapse before the shuffle, and
+the shuffle key includes ``time``, so a hot series spreads over all
+reducers.
 
 Reports that need order within a series (drops, growth) never put a whole
 series into one task: they work per (series, day), where settled points are
@@ -44,11 +43,18 @@ def _ts(value) -> F.Column:
 
 
 def resolve_points(series: DataFrame) -> DataFrame:
-    """One row per (series, field, time): the last write wins."""
-    return (series.groupBy(*POINT_KEY)
-            .agg(F.max(F.struct("seq", "value")).alias("w"))
-            .select(*SERIES_KEY, F.col("w.value").alias("value"), "time",
-                    F.col("w.seq").alias("seq"), F.to_date("time").alias("date"))
+    """One row per (series, field, time): the last write wins.
+
+    Two hash aggregations with fixed-width buffers: the greatest value per
+    point and seq (exact repeats collapse on the map side), then per point
+    the value of the greatest seq, which is unique by then.  A single
+    ``max(struct(seq, value))`` would give the same rows but forces a
+    sort-based aggregation.
+    """
+    per_seq = series.groupBy(*POINT_KEY, "seq").agg(F.max("value").alias("value"))
+    return (per_seq.groupBy(*POINT_KEY)
+            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+            .withColumn("date", F.to_date("time"))
             .select(*SERIES_COLUMNS))
 
 

@@ -87,3 +87,10 @@ def countme_import_job(spark: SparkSession, tables_dir: str, out: str | None = N
     """Import the weekly-totals table of ``tables_dir`` into a week-partitioned table."""
     return import_countme(spark, f"{tables_dir.rstrip('/')}/countme.parquet",
                           out or run_dir(spark, "countme"))
+
+
+# Reference SQL (DuckDB): the import keeps the table's rows unchanged.
+COUNTME_IMPORT_SQL = """
+SELECT os_name, repo_tag, weeknum, hits, os_version, os_variant, os_arch, sys_age, repo_arch
+FROM countme
+"""
