@@ -24,9 +24,18 @@ def current_state(rows: DataFrame) -> DataFrame:
         F.max(F.struct("time", "seq", "value")).alias("m"))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_latest_levels(spark: SparkSession, store_dir: str, out: str, checkpoint: str,
-                        trigger=DEFAULT_TRIGGER):
-    """Start maintaining the levels of the store at ``store_dir`` into ``out``."""
+                        trigger=DEFAULT_TRIGGER, rocksdb_state: bool = True):
+    """Start maintaining the levels of the store at ``store_dir`` into ``out``.
+
+    The state holds one entry per series.  With ``rocksdb_state`` it lives in
+    RocksDB on local disk (checkpointed to ``checkpoint``) instead of the
+    executor heap, so the number of series is not bounded by memory.  The
+    provider is fixed when the query first starts from a checkpoint.
+    """
     state = current_state(read_store(spark, store_dir, streaming=True))
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +46,15 @@ def start_latest_levels(spark: SparkSession, store_dir: str, out: str, checkpoin
     writer = (state.writeStream.outputMode("update").foreachBatch(append_updates)
               .option("checkpointLocation", checkpoint)
               .queryName(f"levels-{abs(hash(checkpoint)) % 10**8}"))
-    return with_trigger(writer, trigger).start()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    if rocksdb_state:
+        spark.conf.set(key, ROCKSDB)
+    try:
+        # The query copies the session's settings when it starts.
+        return with_trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_levels(spark: SparkSession, out: str) -> DataFrame:
