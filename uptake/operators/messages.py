@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from uptake import schemas
 from uptake.functions.columns import number_text_sql, parse_ts
 from uptake.functions.json import (
-    get_as, get_variant, is_json_number, is_json_object, json_kind, object_of,
-    parse_body,
+    get_as, get_variant, is_json_number, json_kind, object_of, parse_body,
 )
 
 DEFAULT_HOST = "monitor.example.org"

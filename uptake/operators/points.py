@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from uptake import schemas
 from uptake.operators import messages as M
 
-POINT_COLUMNS = ["measurement", "tags", "fields", "string_fields", "time", "seq", "error"]
-
-
 def _keys_in(keys) -> callable:
     return lambda k, v: k.isin(*keys)
 

@@ -22,8 +22,6 @@ from uptake.sources.sinks import publish, write_quarantine
 from uptake.sources.tables import load, read_messages
 
 DEFAULT_AS_OF = W.DEFAULT_AS_OF
-SENSOR_SOURCES = ("dockerhub", "github", "reddit", "vagrantup", "mattermost",
-                  "distrowatch", "epel")
 
 
 def _tables(spark, tables_dir, *names):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from uptake import schemas
 
@@ -70,8 +69,3 @@ def export_snapshot(settled: DataFrame, root: str, as_of) -> str:
     path = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
     write_series(settled, path, mode="overwrite")
     return path
-
-
-def dated(rows: DataFrame) -> DataFrame:
-    """Add ``date``, the UTC date of ``time``."""
-    return rows.withColumn("date", F.to_date("time"))
