@@ -122,3 +122,12 @@ def test_target_validation(spark):
     ], "target_id string, source string, org string, name string, query string")
     got = {r.target_id: r.reason for r in Q.validate_targets(targets).collect()}
     assert got == {"a": "no_url", "b": "unknown_source", "c": "bad_query", "g": "bad_query"}
+
+
+def test_error_rate_adds_up(spark, tables_dir):
+    rate = P.sensor_error_rate(spark, tables_dir).collect()
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    pairs = P.all_pairs(targets, responses)
+    assert sum(r.pairs for r in rate) == pairs.count()
+    assert sum(r.rejects for r in rate) == pairs.where("error is not null").count()
+    assert all(0 <= r.reject_share <= 1 for r in rate)

@@ -78,3 +78,7 @@ def test_all_equals_sum_of_releases(spark, tables_dir):
     assert all((r.s or 0) == r.hits for r in joined)
     assert {r.ts for r in hits.select("ts").distinct().collect()} == {
         dt.datetime(2026, 12, 1)}
+
+
+def test_trend_matches_reference_sql(spark, duck, tables_dir):
+    assert_same(P.weekly_hits_trend(spark, tables_dir), duck, W.WEEKLY_HITS_TREND_SQL)

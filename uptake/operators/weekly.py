@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import (
@@ -212,3 +212,25 @@ SELECT w.weeknum, 'all', CAST(coalesce(sum(rel.hits), 0) AS BIGINT),
 FROM (SELECT DISTINCT weeknum FROM countme) w LEFT JOIN rel USING (weeknum)
 GROUP BY w.weeknum
 """
+
+
+def weekly_hits_trend(countme: DataFrame, targets: DataFrame) -> DataFrame:
+    """Week-over-week change of each target's hits per release and in total.
+
+    Built on ``weekly_hits_history``; the window runs per (target, version)
+    over weeks, which the calendar bounds.  ``change`` is NULL for the first
+    week a version appears, and releases missing in a week are bridged, not
+    filled.
+    """
+    hist = weekly_hits_history(countme, targets)
+    w = Window.partitionBy("target_id", "version").orderBy("weeknum")
+    return (hist.withColumn("prev_weeknum", F.lag("weeknum").over(w))
+            .withColumn("change", F.col("hits") - F.lag("hits").over(w)))
+
+WEEKLY_HITS_TREND_SQL = f"""
+WITH h AS ({WEEKLY_HITS_HISTORY_SQL})
+SELECT target_id, org, weeknum, version, hits,
+       lag(weeknum) OVER (PARTITION BY target_id, version ORDER BY weeknum) AS prev_weeknum,
+       hits - lag(hits) OVER (PARTITION BY target_id, version ORDER BY weeknum) AS change
+FROM h
+"""

@@ -258,3 +258,14 @@ def all_sensors_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
             .select("topic", "payload", "seq").unionByName(epel), log)
     write_quarantine(X.rejects_of(staged), quarantine)
     return read_messages(spark, log)
+
+
+def sensor_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and UTC day of landing: pairs, rejected pairs and their share,
+    the daily health line of every sensor."""
+    targets, responses = _tables(spark, tables_dir, "targets", "responses")
+    pairs = all_pairs(targets, responses)
+    return (pairs.groupBy("source", F.to_date("fetched_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.count("error").alias("rejects"))
+            .withColumn("reject_share", F.col("rejects") / F.col("pairs")))

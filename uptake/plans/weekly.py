@@ -35,3 +35,9 @@ def os_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_totals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per release and week across all OS names."""
     return W.release_totals_by_week(load(spark, tables_dir, "countme"))
+
+
+def weekly_hits_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each target's hits per release and in total."""
+    return W.weekly_hits_trend(load(spark, tables_dir, "countme"),
+                               load(spark, tables_dir, "targets"))
