@@ -106,3 +106,61 @@ def test_line_protocol_escapes(spark):
         "fields map<string,double>, time timestamp")
     (line,) = [r.line for r in M.line_protocol(pts).collect()]
     assert line == r"m\ x\,y,k\ ey=v\,a\=l,topic=t f\=1=0.5 0000"
+
+
+def _unescape_split(text, sep):
+    parts, cur, i = [], "", 0
+    while i < len(text):
+        ch = text[i]
+        if ch == "\\" and i + 1 < len(text):
+            cur += text[i + 1]
+            i += 2
+            continue
+        if ch == sep:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += ch
+        i += 1
+    parts.append(cur)
+    return parts
+
+
+def _split_raw(text, sep):
+    """Split on unescaped ``sep``, keeping escapes for the next level."""
+    parts, cur, i = [], "", 0
+    while i < len(text):
+        if text[i] == "\\" and i + 1 < len(text):
+            cur += text[i:i + 2]
+            i += 2
+            continue
+        if text[i] == sep:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += text[i]
+        i += 1
+    parts.append(cur)
+    return parts
+
+
+def test_line_protocol_round_trip(spark, tables_dir):
+    from uptake.sources.tables import load
+    log = load(spark, tables_dir, "messages")
+    pts = M.points_with_errors(log).where("error is null")
+    want = sorted((p.measurement, tuple(sorted(
+        {"host": p.host, "topic": p.topic, **{t: p[t] for t in M.TAGS if p[t] is not None}}
+        .items())), tuple(sorted(p.fields.items())), p.time) for p in pts.collect())
+    got = []
+    for (line,) in M.export_lines(log).collect():
+        head, fields, nanos = _split_raw(line, " ")
+        key = _split_raw(head, ",")
+        tags = tuple(tuple(_unescape_split(t, "=")) for t in key[1:])
+        assert [k for k, _ in tags] == sorted(k for k, _ in tags)
+        tags = tuple(sorted(tags))
+        pairs = [_unescape_split(f, "=") for f in _split_raw(fields, ",")]
+        fs = tuple(sorted((k, float(v)) for k, v in pairs))
+        assert all("e" not in v.lower() for _, v in pairs)
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(nanos) // 1000)
+        got.append((_unescape_split(key[0], ",")[0], tags, fs, t))
+    assert sorted(got) == want

@@ -131,3 +131,29 @@ def test_error_rate_adds_up(spark, tables_dir):
     assert sum(r.pairs for r in rate) == pairs.count()
     assert sum(r.rejects for r in rate) == pairs.where("error is not null").count()
     assert all(0 <= r.reject_share <= 1 for r in rate)
+
+
+def test_sensor_freshness_brute_force(spark, tables_dir):
+    import datetime as dt
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    plan = {r.target_id: (r.source, r.url) for r in Q.request_plan(targets).collect()
+            if r.source != "epel"}
+    last_fetch = {}
+    for r in responses.select("url", "fetched_at").collect():
+        if r.url not in last_fetch or r.fetched_at > last_fetch[r.url]:
+            last_fetch[r.url] = r.fetched_at
+    last_good = {}
+    for r in P.all_pairs(targets, responses).where("error is null").collect():
+        if r.target_id not in last_good or r.fetched_at > last_good[r.target_id]:
+            last_good[r.target_id] = r.fetched_at
+    as_of = dt.datetime(2026, 12, 1)
+    got = {r.target_id: r for r in P.sensor_freshness(spark, tables_dir).collect()}
+    assert got.keys() == plan.keys()
+    for tid, (source, url) in plan.items():
+        r = got[tid]
+        assert r.source == source and r.last_fetch == last_fetch.get(url)
+        assert r.last_good == last_good.get(tid)
+        if r.last_good is None:
+            assert r.hours_since_good is None
+        else:
+            assert r.hours_since_good == (as_of - r.last_good) // dt.timedelta(hours=1)
