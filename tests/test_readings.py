@@ -22,3 +22,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck, sql)
+
+
+def test_fetch_list_has_one_row_per_url(spark, tables_dir, tmp_path):
+    plan = P.request_plan(spark, tables_dir, fetches=str(tmp_path / "fetches"))
+    fetches = spark.read.parquet(str(tmp_path / "fetches"))
+    assert fetches.count() == plan.select("url").distinct().count()
+    assert fetches.count() < plan.count()

@@ -30,10 +30,16 @@ def _tables(spark, tables_dir, *names):
 
 # ---------------------------------------------------------------- targets
 
-def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """URL and header names each target is polled with."""
+def request_plan(spark: SparkSession, tables_dir: str, fetches: str | None = None) -> DataFrame:
+    """URL and header names each target is polled with.
+
+    Side output (``fetches``): the fetch list, one row per distinct URL, so
+    targets sharing a URL cause a single fetch.
+    """
     (targets,) = _tables(spark, tables_dir, "targets")
-    return Q.request_plan(targets)
+    plan = Q.request_plan(targets)
+    Q.fetch_list(plan).write.mode("overwrite").parquet(fetches or run_dir(spark, "fetches"))
+    return plan
 
 
 def topics_for_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
