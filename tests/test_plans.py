@@ -48,3 +48,12 @@ def test_range_read_pushes_filters(spark, tables_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(measurement), IsNotNull(time)" in plan
     assert "EqualTo(measureme" in plan
+
+
+def test_each_reading_query_parses_once(spark, tables_dir):
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    for source in X.JSON_SOURCES:
+        plan = _plan(X.readings(targets, responses, source))
+        assert plan.count("parseJson") == 1, source
+        plan = _plan(X.rejects_of(X.source_readings(targets, responses, source)))
+        assert plan.count("parseJson") == 1, source

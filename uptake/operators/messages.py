@@ -18,6 +18,7 @@ from uptake.functions.columns import number_text_sql, parse_ts
 from uptake.functions.json import (
     get_as, get_variant, is_json_number, json_kind, object_of, parse_body,
 )
+from uptake.operators.filters import keep_rows
 
 DEFAULT_HOST = "monitor.example.org"
 
@@ -202,18 +203,6 @@ def for_staging(points: DataFrame) -> DataFrame:
         "payload", F.when(F.col("error").isNotNull(), F.col("payload")))
 
 
-def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
-    """``df.where(cond)`` for a condition on costly computed columns.
-
-    A plain filter is pushed below the projections that compute its inputs
-    and re-evaluates them (here: parses every payload again).  The condition
-    is turned into a generated marker column instead; a filter on generator
-    output stays above the generator.
-    """
-    marker = F.explode_outer(F.when(cond, F.array(F.lit(True)))).alias("_keep")
-    return df.select("*", marker).where(F.col("_keep")).drop("_keep")
-
-
 def rejects_of(points: DataFrame) -> DataFrame:
     """Routed messages that fail decoding, with their error."""
     return (keep_rows(points, F.col("error").isNotNull())

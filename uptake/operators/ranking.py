@@ -24,6 +24,7 @@ from pyspark.sql.functions import pandas_udf
 from uptake import schemas
 from uptake.functions import ranking_html
 from uptake.functions.columns import regex_is_valid, regex_search, target_pattern
+from uptake.operators.filters import keep_rows
 from uptake.operators.joins import small_side
 from uptake.operators.requests import DEFAULT_ENDPOINTS, plan_requests
 
@@ -100,8 +101,7 @@ def page_rank_pairs(targets: DataFrame, responses: DataFrame,
 def page_rank_stats(targets: DataFrame, responses: DataFrame,
                     endpoints: dict | None = None) -> DataFrame:
     """Rank and seven-day hits of each ranking target per distinct page."""
-    return (page_rank_pairs(targets, responses, endpoints)
-            .where(F.col("error").isNull())
+    return (keep_rows(page_rank_pairs(targets, responses, endpoints), F.col("error").isNull())
             .select("target_id", "fetched_at", "ts", "rank", "hits"))
 
 

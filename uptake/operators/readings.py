@@ -21,6 +21,7 @@ from uptake.functions.json import (
     BAD, MISSING, array_of, counter_status, counter_value, get_as, get_variant,
     is_json_object, json_kind, parse_body,
 )
+from uptake.operators.filters import keep_rows
 from uptake.operators.joins import small_side
 from uptake.operators.requests import plan_requests
 
@@ -205,8 +206,8 @@ def source_readings(targets: DataFrame, responses: DataFrame, source: str,
 def readings(targets: DataFrame, responses: DataFrame, source: str,
              endpoints: dict | None = None) -> DataFrame:
     """Good readings of one JSON source: one row per target and distinct response."""
-    return (source_readings(targets, responses, source, endpoints)
-            .where(F.col("error").isNull())
+    return (keep_rows(source_readings(targets, responses, source, endpoints),
+                      F.col("error").isNull())
             .select("target_id", "fetched_at", "ts", *COUNTERS[source]))
 
 
@@ -266,7 +267,8 @@ def all_json_readings(targets: DataFrame, responses: DataFrame,
 
 
 def rejects_of(pairs: DataFrame) -> DataFrame:
-    return (pairs.where(F.col("error").isNotNull())
+    """Pairs that yield no reading, with their reason."""
+    return (keep_rows(pairs, F.col("error").isNotNull())
             .select("target_id", "source", "url", "fetched_at", "error"))
 
 

@@ -17,6 +17,7 @@ from uptake.operators import ranking as R
 from uptake.operators import readings as X
 from uptake.operators import requests as Q
 from uptake.operators import weekly as W
+from uptake.operators.filters import keep_rows
 from uptake.session import run_dir
 from uptake.sources.sinks import publish, write_quarantine
 from uptake.sources.tables import load, read_messages
@@ -123,7 +124,7 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_freshness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """When each polled target was last fetched and last gave a good reading."""
     targets, responses = _tables(spark, tables_dir, "targets", "responses")
-    good = (all_pairs(targets, responses).where(F.col("error").isNull())
+    good = (keep_rows(all_pairs(targets, responses), F.col("error").isNull())
             .select("target_id", "fetched_at"))
     return D.sensor_freshness(targets, responses, good, as_of)
 
