@@ -165,5 +165,8 @@ def test_sqlite_import_round_trip(spark):
     con.close()
     back = read_countme(spark, path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    split = read_countme(spark, path, rows_per_partition=1)
+    assert split.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(rows, key=repr)
     out = I.import_countme(spark, path, os.path.join(folder, "parquet"))
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(rows, key=repr)

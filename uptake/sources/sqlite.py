@@ -2,7 +2,7 @@
 
 Every executor opens the same file (it must be on storage all of them see)
 in read-only mode and reads its own rowid range, so a large database file is
-read in parallel.  Values are coerced to the declared schema; a value that
+read in parallel, and hands rows to Spark as Arrow batches.  Values are coerced to the declared schema; a value that
 does not fit its column reads as NULL.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import LongType, StructType
 
 _DEFAULT_ROWS_PER_PARTITION = 1_000_000
+# Rows per Arrow batch handed to Spark.
+_BATCH_ROWS = 50_000
 
 
 def _connect(path: str) -> sqlite3.Connection:
@@ -51,15 +53,24 @@ class SqliteReader(DataSourceReader):
                 for a in range(low, high + 1, step)]
 
     def read(self, partition: RowidRange):
+        import pyarrow as pa
+
         cols = ", ".join(_quote(f.name) for f in self.schema.fields)
         kinds = [isinstance(f.dataType, LongType) for f in self.schema.fields]
+        types = [pa.int64() if k else pa.string() for k in kinds]
+        names = [f.name for f in self.schema.fields]
         con = _connect(self.path)
         try:
             cur = con.execute(
                 f"SELECT {cols} FROM {_quote(self.table)} "
                 "WHERE rowid BETWEEN ? AND ?", (partition.low, partition.high))
-            for row in cur:
-                yield tuple(_coerce(v, is_long) for v, is_long in zip(row, kinds))
+            while True:
+                rows = cur.fetchmany(_BATCH_ROWS)
+                if not rows:
+                    break
+                columns = [pa.array([_coerce(r[i], k) for r in rows], type=t)
+                           for i, (k, t) in enumerate(zip(kinds, types))]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
         finally:
             con.close()
 

@@ -64,7 +64,8 @@ def read_store(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return spark.read.schema(schemas.SERIES).parquet(path)
 
 
-def read_countme(spark: SparkSession, path: str, table: str = "countme_totals") -> DataFrame:
+def read_countme(spark: SparkSession, path: str, table: str = "countme_totals",
+                 rows_per_partition: int = 1_000_000) -> DataFrame:
     """Weekly repository-hit totals, from a SQLite file or its columnar copy.
 
     A path ending in ``.db``, ``.sqlite`` or ``.sqlite3`` is opened read-only
@@ -76,5 +77,6 @@ def read_countme(spark: SparkSession, path: str, table: str = "countme_totals")
         from uptake.sources.sqlite import register
         register(spark)
         return (spark.read.format("sqlite").option("path", path)
-                .option("table", table).schema(schemas.COUNTME).load())
+                .option("table", table).option("rowsPerPartition", rows_per_partition)
+                .schema(schemas.COUNTME).load())
     return spark.read.schema(schemas.COUNTME).parquet(path)
