@@ -145,5 +145,9 @@ def number_text_sql(x: str) -> str:
     shortest = "coalesce(" + ", ".join(
         f"if(cast({t} as double) = {x}, {t}, null)" for t in tries) + ")"
     whole = f"cast(cast({x} as decimal(38,0)) as string)"
-    return (f"case when {x} = round({x}, 0) and abs({x}) < 1e37 then {whole} "
+    small = f"cast(cast({x} as bigint) as string)"
+    # Counters are whole and far below 1e15: they take the first, cheap branch.
+    return (f"case when abs({x}) < 1e15 and {x} = cast(cast({x} as bigint) as double) "
+            f"then {small} "
+            f"when {x} = round({x}, 0) and abs({x}) < 1e37 then {whole} "
             f"else {_exp_to_plain(shortest)} end")
