@@ -1,4 +1,8 @@
-"""Routing, tagging, decoding and line protocol on messages built here."""
+"""Routing, tagging, decoding and line protocol on messages built here.
+
+Topics and payloads are made up for the tests, including the deliberately
+broken ones (``{oops``, bad times).
+"""
 
 import datetime as dt
 

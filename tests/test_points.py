@@ -1,4 +1,5 @@
-"""The map-based point processors and their chain, on rows made here."""
+"""The map-based point processors and their chain; the points are made up
+for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Store maintenance, streams and sources on rows and folders made here."""
+"""Store maintenance, streams and sources on rows and folders made here.
+
+The points and weekly totals written here are made up for the tests.
+"""
 
 import datetime as dt
 import os

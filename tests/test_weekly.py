@@ -32,6 +32,7 @@ def _hits(spark, countme, targets):
 
 
 def test_edge_cases(spark):
+    # Weekly totals and targets made up for the test.
     countme = [
         ("Alpha Linux", "epel-8", 10, 1), ("ALPHA LINUX", "epel-8", 10, 2),
         ("Alpha Linux", "epel-08", 10, 4), ("Alpha Linux", "EPEL-8", 10, 100),
