@@ -83,3 +83,21 @@ def test_all_equals_sum_of_releases(spark, tables_dir):
 
 def test_trend_matches_reference_sql(spark, duck, tables_dir):
     assert_same(P.weekly_hits_trend(spark, tables_dir), duck, W.WEEKLY_HITS_TREND_SQL)
+
+
+def test_match_broadcasts_totals_when_targets_are_many(spark, tables_dir, monkeypatch):
+    from uptake.operators import joins
+    real = joins.small_side
+    calls = []
+
+    def strict(df, max_rows=joins.BROADCAST_MAX_ROWS):
+        calls.append(df)
+        return real(df, 0) if len(calls) == 1 else real(df, max_rows)
+
+    monkeypatch.setattr(W, "small_side", strict)
+    countme, targets = (P.load(spark, tables_dir, "countme"), P.load(spark, tables_dir, "targets"))
+    df = W.weekly_hits(countme, targets)
+    assert len(calls) >= 2
+    assert "BroadcastNestedLoopJoin" in df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(W, "small_side", real)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, W.weekly_hits(countme, targets).collect()))

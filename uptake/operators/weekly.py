@@ -57,8 +57,13 @@ def match_os(totals: DataFrame, targets: DataFrame) -> DataFrame:
 
     A row may match several targets; each counts it.
     """
-    pats = small_side(epel_targets(targets))
-    return totals.join(pats, F.expr("upper(os_name) LIKE like_pattern"))
+    pats = epel_targets(targets)
+    small = small_side(pats)
+    if small is pats:
+        # Too many targets to broadcast: broadcast the per-name totals instead
+        # (one row per OS spelling and release), checked the same way.
+        totals = small_side(totals)
+    return totals.join(small, F.expr("upper(os_name) LIKE like_pattern"))
 
 
 def hits_by_release(matched: DataFrame) -> DataFrame:
