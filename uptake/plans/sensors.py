@@ -187,32 +187,38 @@ def sensor_job(spark: SparkSession, tables_dir: str, source: str,
                 f"{source}_sensor", log, quarantine)
 
 
-def dockerhub_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def dockerhub_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Container-registry sensor run."""
     return sensor_job(spark, tables_dir, "dockerhub", log, quarantine)
 
 
-def github_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def github_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Code-repository sensor run."""
     return sensor_job(spark, tables_dir, "github", log, quarantine)
 
 
-def reddit_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def reddit_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Forum-community sensor run."""
     return sensor_job(spark, tables_dir, "reddit", log, quarantine)
 
 
-def vagrant_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def vagrant_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Box-catalogue sensor run."""
     return sensor_job(spark, tables_dir, "vagrantup", log, quarantine)
 
 
-def mattermost_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def mattermost_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Chat-server sensor run."""
     return sensor_job(spark, tables_dir, "mattermost", log, quarantine)
 
 
-def ranking_sensor_job(spark, tables_dir, log=None, quarantine=None):
+def ranking_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = None,
+        quarantine: str | None = None) -> DataFrame:
     """Distribution-ranking sensor run."""
     return sensor_job(spark, tables_dir, "distrowatch", log, quarantine)
 
