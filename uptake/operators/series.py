@@ -101,7 +101,7 @@ def downsample(series: DataFrame, every="1 minute", fn: str = "last",
     if fn == "last":
         return (series.withColumn("bucket", bucket)
                 .groupBy(*SERIES_KEY, "bucket")
-                .agg(_latest(SERIES_KEY).alias("m"))
+                .agg(_latest().alias("m"))
                 .select(*SERIES_KEY, F.col("bucket").alias("time"),
                         F.col("m.value").alias("value")))
     points = series if settled else resolve_points(series)
@@ -121,7 +121,7 @@ def hourly_summary(settled: DataFrame) -> DataFrame:
                  _last().alias("last")))
 
 
-def _latest(by) -> F.Column:
+def _latest() -> F.Column:
     """Per group of raw rows: ``max(struct(time, seq, value))``.
 
     The greatest time, then at that time the greatest seq, then the greatest
@@ -135,7 +135,7 @@ def latest_levels(series: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Settled value of every series at its latest time before ``as_of``."""
     rows = series if as_of is None else series.where(F.col("time") < _ts(as_of))
     return (rows.groupBy(*SERIES_KEY)
-            .agg(_latest(SERIES_KEY).alias("m"))
+            .agg(_latest().alias("m"))
             .select(*SERIES_KEY, F.col("m.time").alias("time"),
                     F.col("m.value").alias("value")))
 
@@ -148,7 +148,7 @@ def daily_growth(series: DataFrame) -> DataFrame:
     per calendar day.
     """
     daily = (series.groupBy(*SERIES_KEY, "date")
-             .agg(_latest(SERIES_KEY).alias("m"))
+             .agg(_latest().alias("m"))
              .select(*SERIES_KEY, "date", F.col("m.value").alias("last")))
     w = Window.partitionBy(*SERIES_KEY).orderBy("date")
     return (daily.withColumn("prev_date", F.lag("date").over(w))
