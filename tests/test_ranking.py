@@ -87,3 +87,34 @@ def test_table_rows_and_leaderboard(spark):
     movers = {m.name: (m.pages, m.first_rank, m.last_rank, m.climb)
               for m in R.ranking_movers(responses).collect()}
     assert movers["Alpha"] == (2, 2, 1, 1) and movers["Alphabet OS"] == (2, 1, 2, -1)
+
+
+def _brute_rows(html):
+    """Rows of the landed pages by regular expressions: enough for their
+    regular markup, and independent of the parser."""
+    import re
+    rows = []
+    for m in re.finditer(r'<table class="News"(?: [^>]*)?>(.*?)</table>', html, re.S):
+        block = m.group(1)
+        if "<tbody" in block or not re.search(r"<th[^>]*>Page Hit Ranking</th>", block):
+            continue
+        for r in re.finditer(r'<th class="phr1">([^<]*)</th>\s*<td class="phr2"><a[^>]*>([^<]*)'
+                             r'</a></td>\s*<td class="phr3"[^>]*>([^<]*)', block):
+            rank, name, hits = r.groups()
+            as_int = (lambda t: int(t.strip()) if re.fullmatch(r"\s*[0-9]+\s*", t) else None)
+            rows.append((name, as_int(rank), as_int(hits)))
+    return rows
+
+
+def test_table_rows_match_brute_force_on_landed_pages(spark, tables_dir):
+    from uptake.sources.tables import load
+    responses = load(spark, tables_dir, "responses")
+    pages = responses.where(f"url = '{URL}'").dropDuplicates().collect()
+    assert pages
+    got = {}
+    for r in R.ranking_table_rows(responses).collect():
+        got.setdefault(r.fetched_at, []).append((r.position, r.name, r.rank, r.hits))
+    for p in pages:
+        want = _brute_rows(p.body or "")
+        mine = [(n, rk, h) for _, n, rk, h in sorted(got.get(p.fetched_at, []))]
+        assert mine == want, p.fetched_at
