@@ -118,3 +118,29 @@ def test_table_rows_match_brute_force_on_landed_pages(spark, tables_dir):
         want = _brute_rows(p.body or "")
         mine = [(n, rk, h) for _, n, rk, h in sorted(got.get(p.fetched_at, []))]
         assert mine == want, p.fetched_at
+
+
+def test_page_rank_matches_brute_force_on_landed_pages(spark, tables_dir):
+    import re
+    from uptake.sources.tables import load
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    pages = responses.where(f"url = '{URL}'").dropDuplicates().collect()
+    want = {}
+    for t in targets.where("source = 'distrowatch'").collect():
+        pattern = t.query if t.query else t.org
+        for p in pages:
+            try:
+                rx = re.compile(pattern, re.I)
+            except (re.error, TypeError):
+                want[(t.target_id, p.fetched_at)] = (None, None, "bad_query")
+                continue
+            hit = next((r for r in _brute_rows(p.body or "") if rx.search(r[0])), None)
+            if hit is None:
+                want[(t.target_id, p.fetched_at)] = (None, None, "not_found")
+            elif hit[1] is None or hit[2] is None:
+                want[(t.target_id, p.fetched_at)] = (None, None, "bad_value")
+            else:
+                want[(t.target_id, p.fetched_at)] = (hit[1], hit[2], None)
+    got = {(r.target_id, r.fetched_at): (r.rank, r.hits, r.error)
+           for r in R.page_rank_pairs(targets, responses).collect()}
+    assert got == want
