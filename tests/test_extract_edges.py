@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from uptake.operators import readings as X
 
@@ -116,3 +117,84 @@ def test_repo_ignores_look_alike_keys(spark):
                   [good, '{"message": "Not Found"}'], url)
     assert (rows[0].forks, rows[0].open_issues, rows[0].stars, rows[0].subscribers) == (1, 2, 3, 4)
     assert rows[1].error == "missing_key"
+
+
+def _py_reason(source, body, name):
+    """Reject reason of a pair by Python's json module (independent of Spark)."""
+    import json
+    try:
+        doc = json.loads(body) if body else None
+    except ValueError:
+        doc = None
+
+    def counter(obj, key):
+        if not isinstance(obj, dict) or key not in obj:
+            return "missing"
+        v = obj[key]
+        if v is None:
+            return "null"
+        if isinstance(v, int) and not isinstance(v, bool) and -(1 << 63) <= v < (1 << 63):
+            return "ok"
+        return "bad"
+
+    def verdict(states):
+        if "missing" in states:
+            return "missing_key"
+        return "bad_value" if "bad" in states else None
+
+    if source == "mattermost":
+        if not isinstance(doc, list):
+            return "bad_json"
+        if any(not isinstance(e, dict) or "name" not in e or "value" not in e for e in doc):
+            return "missing_key"
+        states = []
+        for key in ("unique_user_count", "daily_active_users", "monthly_active_users",
+                    "inactive_user_count"):
+            last = [e for e in doc if e["name"] == key]
+            if last:
+                states.append(counter(last[-1], "value"))
+        return "bad_value" if "bad" in states else None
+    if not isinstance(doc, dict):
+        return "bad_json"
+    if source in X.FLAT_KEYS:
+        return verdict([counter(doc, k) for _, k in X.FLAT_KEYS[source]])
+    if source == "reddit":
+        data = doc.get("data")
+        flag_present = isinstance(data, dict) and "accounts_active_is_fuzzed" in data
+        flag = data.get("accounts_active_is_fuzzed") if flag_present else None
+        states = [counter(data, "subscribers")]
+        if not flag_present:
+            states.append("missing")
+        elif not (flag is None or isinstance(flag, bool)):
+            states.append("bad")
+        elif not flag:
+            states.append(counter(data, "active_user_count"))
+        return verdict(states)
+    if source == "vagrantup":
+        boxes = doc.get("boxes")
+        chosen = next((b for b in boxes if isinstance(b, dict) and b.get("name") == name
+                       and isinstance(b.get("name"), str)), None) \
+            if isinstance(boxes, list) else None
+        if chosen is None:
+            return "not_found"
+        return verdict([counter(chosen, "downloads")])
+
+
+@pytest.mark.parametrize("source", X.JSON_SOURCES)
+def test_reasons_match_python_json(spark, tables_dir, source):
+    from uptake.sources.tables import load
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    pairs = X.landed_pairs(targets, responses, [source]).select("target_id", "name", "url",
+                                                                 "fetched_at", "body_id")
+    bodies = responses.select("url", "fetched_at", "body",
+                              F.sha2("body", 256).alias("body_id"))
+    p, b = pairs.alias("p"), bodies.alias("b")
+    joined = (p.join(b, (F.col("p.url") == F.col("b.url"))
+                     & (F.col("p.fetched_at") == F.col("b.fetched_at"))
+                     & F.col("p.body_id").eqNullSafe(F.col("b.body_id")))
+              .select("p.target_id", "p.name", "p.fetched_at", "p.body_id", "b.body")
+              .dropDuplicates(["target_id", "fetched_at", "body_id"]).collect())
+    want = sorted((r.target_id, r.fetched_at, _py_reason(source, r.body, r.name)) for r in joined)
+    got = sorted((r.target_id, r.fetched_at, r.error)
+                 for r in X.source_readings(targets, responses, source).collect())
+    assert got == want
