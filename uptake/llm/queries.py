@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import bpe, token_counts, token_files
+from uptake.llm import bpe, language, secrets, token_counts, token_files
 from uptake.session import run_dir, table_path
 
 CONTEXT_TOKENS = 1024
@@ -46,3 +46,27 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _tokenizer("byte_bpe_50k.json"), END_ID)
     return (token_files.read_token_files(spark, folder)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts of each rule, and all spans as text."""
+    docs = _table(spark, tables_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]),
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document. A third of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = language.fold(F.col("doc_id")) == 1
+    model = language.train(docs.where(~held_out))
+    return (language.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
