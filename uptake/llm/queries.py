@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import bpe, language, secrets, token_counts, token_files
+from uptake.llm.near_copies import group_near_copies
 from uptake.session import run_dir, table_path
 
 CONTEXT_TOKENS = 1024
@@ -70,3 +71,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return (language.identify(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-identical documents that each document belongs to, and which of them stays."""
+    return group_near_copies(_table(spark, tables_dir, "documents"))
