@@ -5,7 +5,8 @@ into bins; the least value of each bin is one entry of its signature, and an
 empty bin borrows from another by a fixed order of its own, so that similar
 sets borrow alike. Documents that agree on a band of entries meet in a bucket.
 There each is compared with one member, the hub, on the full sets. Members that
-stay unlinked meet further hubs until a pass links nothing."""
+stay apart from the rest of their bucket meet again in finer buckets, with further
+hubs, until that links no more."""
 
 from __future__ import annotations
 
@@ -20,7 +21,13 @@ from uptake.llm.batches import list_array
 from uptake.llm.components import components
 
 SHINGLE = 5
-BANDS, ROWS = 32, 6
+BANDS, ROWS = 20, 5
+#: The search for links ends after so many passes in a row without one.
+QUIET_PASSES = 2
+FINE_BANDS = 200
+FILTER_BITS = 1 << 26
+#: Pairs that are broadcast (16 bytes each) to pick the sets they need.
+FEW_PAIRS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SLICE_DOCS = 500
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -106,11 +113,22 @@ def signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, n_shingles long, digest array<long>, keys array<long>"))
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles) for each row of `docs` (doc_id, text)."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) for the documents whose id is in `wanted` (id), and some others.
+
+    Texts aren't shuffled: a bitmap of hashed ids, of fixed size, tells each task
+    which of its documents may be wanted."""
+    slot = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(FILTER_BITS))
+    maps = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bits = docs.sparkSession.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in maps})
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = bits.value
         for batch in batches:
+            at = zip(batch.column("bucket").to_pylist(), batch.column("bit").to_pylist(), strict=True)
+            maybe = pa.array([m in maps and bool(maps[m][k >> 3] >> (k & 7) & 1) for m, k in at], pa.bool_())
+            batch = batch.filter(maybe)
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
                 sets = list(_sets(part))
@@ -118,21 +136,67 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     [part.column("doc_id"), list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]))],
                     ["doc_id", "shingles"])
 
-    return (docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    return (docs.where("doc_id IS NOT NULL")
+            .select("doc_id", F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"),
+                    word_hashes(F.col("text")).alias("words"))
             .mapInArrow(make, "doc_id long, shingles array<long>"))
 
 
-def _hub_pairs(members: DataFrame, salt: int) -> DataFrame:
-    """(a, b): in each bucket of `members` (key, id, component), one hub and the members of other components."""
-    draw = F.struct(F.xxhash64("key", "id", F.lit(salt)), "id", "component")
-    hubs = members.groupBy("key").agg(F.min(draw).alias("hub")).select("key", "hub.id", "hub.component")
-    hubs = hubs.withColumnsRenamed({"id": "hub", "component": "hub_component"})
-    return (members.join(hubs, "key").where("component <> hub_component")
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """(a, b): in each bucket of `members` (key, n, id), the hub and the others. The hub is the
+    member that meets the most documents in all its buckets, so the closest to a group's middle."""
+    central = members.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = members.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    return _pairs(members.join(hubs, "key"))
+
+
+def _further_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """(a, b): in each bucket of `members` (key, id, component) with several components, those
+    outside the largest one, each with a random member of it and one of the smallest."""
+    draw = F.min(F.struct(F.xxhash64("key", "id", F.lit(turn)), F.col("id").alias("hub")))
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), draw.alias("draw"))
+    part = F.struct("size", "component", "draw.hub")
+    hubs = (parts.groupBy("key").agg(F.max(part).alias("most"), F.min(part).alias("least"))
+            .where("most.component <> least.component"))
+    others = members.join(hubs, "key").where("component <> most.component")
+    return _pairs(others.select("id", F.explode(F.array(
+        "most.hub", F.when(F.col("component") != F.col("least.component"), F.col("least.hub")))).alias("hub")))
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """`buckets` (key, id) that hold several documents, with their number `n`."""
+    return buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+
+def _fine_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(key, n, id): documents that agree on three bands at once, among those of `members`
+    whose bucket holds several components. Such buckets are small even in large groups."""
+    grouped = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    ids = grouped.join(mixed_keys, "key", "left_semi").select("id").distinct()
+    rng = np.random.default_rng(2)
+    triples = sorted({tuple(sorted(rng.choice(BANDS, 3, replace=False).tolist())) for _ in range(FINE_BANDS)})
+    triples = [list(t) for t in triples]
+    # A band whose key no other document has can't be part of an agreement.
+    keys = F.map_from_entries(F.collect_list(F.struct("band", "key"))).alias("keys")
+    by_id = members.join(ids, "id", "left_semi").groupBy("id").agg(keys)
+    fine = by_id.select("id", "keys", F.explode(F.lit(triples)).alias("t")).select(
+        "id", F.when(F.forall("t", lambda k: F.map_contains_key("keys", k)),
+                     F.xxhash64(*(F.col("keys")[F.col("t")[k]] for k in range(3)))).alias("key"))
+    return _shared(fine.where("key IS NOT NULL"))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    return (members.where("id <> hub")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have that similarity, in per cent, or more."""
+    if pairs.count() <= FEW_PAIRS:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = sets.join(F.broadcast(ends), "doc_id", "left_semi")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -157,30 +221,25 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
                .agg(F.min("doc_id").alias("id")))
     named = signed.join(classes, ["n_shingles", "digest"], "left")
     buckets = (named.where("doc_id = id").dropDuplicates(["id"])
-               .select("id", F.explode("keys").alias("key")))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = buckets.join(shared, "key").select("key", "id").checkpoint()
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).checkpoint()
-
-    grouped = members.withColumn("component", F.col("id"))
-    links = tried = found = None
-    salt = 0
-    while True:
-        pairs = _hub_pairs(grouped, salt)
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+               .select("id", F.posexplode("keys").alias("band", "key")))
+    members = _shared(buckets).checkpoint()
+    sets = shingle_sets(docs, members).checkpoint()
+
+    tried = _first_pairs(members).checkpoint()
+    links = _linked(tried, sets, percent).checkpoint()
+    found = components(links).checkpoint()
+    fine = _fine_buckets(members, found).checkpoint()
+    turn = quiet = 0
+    while quiet < QUIET_PASSES:
+        grouped = fine.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        pairs = _further_pairs(grouped, turn).join(tried, ["a", "b"], "left_anti").checkpoint()
         new = _linked(pairs, sets, percent).checkpoint()
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = components(links).checkpoint()
-        grouped = (members.join(found, "id", "left")
-                   .select("key", "id", F.coalesce("component", "id").alias("component")))
-        salt += 1
-    component = F.coalesce("id", "doc_id")
-    if found is not None:
-        named = named.join(found, "id", "left")
-        component = F.coalesce("component", "id", "doc_id")
+        turn, quiet = turn + 1, quiet + 1
+        tried = tried.unionByName(pairs)
+        if not new.isEmpty():
+            links, quiet = links.unionByName(new), 0
+            found = components(links).checkpoint()
+    named = named.join(found, "id", "left")
+    component = F.coalesce("component", "id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
