@@ -133,8 +133,8 @@ class Scorer:
         return self.model.languages[best], float(weight[best] / weight.sum())
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for each row of `docs` (doc_id, text).
+def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+    """`docs` with the columns `lang_pred` and `score`, and without `text` unless it is to be kept.
 
     A text that is null or has no letters is `und` with score 0. One with letters
     of which the model knows nothing also scores 0. Ties go to the first language
@@ -150,7 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [*kept, "lang_pred", "score"])
 
     docs = docs.drop("lang_pred", "score")
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if keep_text or c != "text"]
     types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
     return docs.mapInArrow(predict, f"{types}lang_pred string, score double")
 

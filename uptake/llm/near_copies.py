@@ -10,7 +10,7 @@ hubs, until that links no more."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,16 +81,21 @@ class Signer:
         return keys
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def words_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The word hashes of each document."""
     words = batch.column("words")
     flat = words.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     ends = np.cumsum(words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     for end in ends:
-        yield shingle_set(flat[start:end])
+        yield flat[start:end]
         start = end
 
 
+def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return map(shingle_set, words_of(batch))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, digest, keys): size and digest of each document's set, and its band keys."""
 
@@ -114,7 +119,13 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, shingles) for the documents whose id is in `wanted` (id), and some others.
+    """(doc_id, shingles) for the documents whose id is in `wanted` (id), and some others."""
+    return of_wanted(docs, wanted, _sets).withColumnRenamed("hashes", "shingles")
+
+
+def of_wanted(docs: DataFrame, wanted: DataFrame,
+              make: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
+    """(doc_id, hashes): what `make` gives for the documents whose id is in `wanted` (id), and some others.
 
     Texts aren't shuffled: a bitmap of hashed ids, of fixed size, tells each task
     which of its documents may be wanted."""
@@ -123,7 +134,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     bits = docs.sparkSession.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in maps})
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = bits.value
         for batch in batches:
             at = zip(batch.column("bucket").to_pylist(), batch.column("bit").to_pylist(), strict=True)
@@ -131,16 +142,16 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             batch = batch.filter(maybe)
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
-                sets = list(_sets(part))
+                made = list(make(part))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]))],
-                    ["doc_id", "shingles"])
+                    [part.column("doc_id"), list_array(np.concatenate(made).view(np.int64), np.array([len(m) for m in made]))],
+                    ["doc_id", "hashes"])
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     return (docs.where("doc_id IS NOT NULL")
             .select("doc_id", F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"),
                     word_hashes(F.col("text")).alias("words"))
-            .mapInArrow(make, "doc_id long, shingles array<long>"))
+            .mapInArrow(each, "doc_id long, hashes array<long>"))
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import bpe, language, secrets, token_counts, token_files
+from uptake.llm import benchmark_leaks, bpe, code_search, language, language_model, passages, secrets, token_counts, token_files
 from uptake.llm.near_copies import group_near_copies
 from uptake.session import run_dir, table_path
 
 CONTEXT_TOKENS = 1024
+NEIGHBOURS = 10
+EMBEDDING_BITS = 64
 END_ID = 2
 
 
@@ -76,3 +78,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-identical documents that each document belongs to, and which of them stays."""
     return group_near_copies(_table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, also with other numbers or names."""
+    return benchmark_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by sign bits, of every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), "embedding")
+    codes = code_search.sign_codes(vectors, EMBEDDING_BITS)
+    return code_search.nearest_codes(codes, codes.where("id % 50 = 0"), NEIGHBOURS)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How usual each document's word order is in the corpus."""
+    return language_model.score(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
