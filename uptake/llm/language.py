@@ -88,6 +88,11 @@ class LanguageModel:
                 return cost[known].mean(0)
         return None
 
+    @cached_property
+    def scorer(self) -> Scorer:
+        """Kept with the model by each Python worker."""
+        return Scorer(self)
+
     def __getstate__(self):
         return {"languages": self.languages, "counts": self.counts}
 
@@ -142,7 +147,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model.value)
+        scorer = model.value.scorer
         for batch in text_slices(batches):
             langs, scores = zip(*map(scorer.predict, texts_of(batch)), strict=True)
             yield pa.RecordBatch.from_arrays(

@@ -52,10 +52,10 @@ def group_sizes(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, log10_score) for each doc_id of `docs` (doc_id, text).
+    """(doc_id, n_scored, log10_score) for each doc_id of `docs` (doc_id, text).
 
-    The score is the mean over the words and the end of the text. A null or blank
-    text has no words and a null score. Rows that repeat a doc_id count as parts of
+    The score is the mean over the words and the end of the text, `n_scored` their
+    number. A null or blank text has 0 and a null score. Rows that repeat a doc_id count as parts of
     one document; rows with a null doc_id are left out. Words are split at white
     space, with A-Z taken as a-z. Needs a checkpoint folder."""
     mask = F.lit((1 << 8 * HASH_BYTES) - 1)
@@ -98,7 +98,8 @@ def score(docs: DataFrame) -> DataFrame:
                     "doc": pa.array([doc[p].tobytes() for p in parts], pa.binary())})
 
     def join(group: pa.Table) -> pa.Table:
-        """Sums per document, and the words whose count another task knows (`word` isn't null)."""
+        """Sums and numbers of pairs per document, and words whose count another task knows.
+        The sums have a number below 0 for `word`, which no word has."""
         keys, known = table.value
         v, w = unpacked(group.column("v").to_pylist()), unpacked(group.column("w").to_pylist())
         doc = np.frombuffer(b"".join(group.column("doc").to_pylist()), np.int64)
@@ -124,16 +125,14 @@ def score(docs: DataFrame) -> DataFrame:
         rest = np.flatnonzero(open_)
         return pa.table({"doc_id": np.concatenate([ids, doc[rest]]),
                          "value": np.concatenate([sums, np.full(len(rest), np.log10(BACK_OFF / total))]),
-                         "word": pa.array(np.concatenate([np.zeros(len(ids), np.int64), w[rest].view(np.int64)]),
-                                          mask=np.arange(len(ids) + len(rest)) < len(ids))})
+                         "n": np.concatenate([np.bincount(place, minlength=len(ids)), np.zeros(len(rest), np.int64)]),
+                         "word": np.concatenate([-1 - np.abs(ids), w[rest].view(np.int64)])})
 
     joined = (texts.mapInArrow(deal, "task long, v binary, w binary, doc binary")
-              .groupBy("task").applyInArrow(join, "doc_id long, value double, word long").checkpoint())
-    backed_off = (joined.where("word IS NOT NULL").join(counts, "word")
-                  .select("doc_id", (F.col("value") + F.log10("n")).alias("value")))
-    sums = (joined.where("word IS NULL").select("doc_id", "value").unionByName(backed_off)
-            .groupBy("doc_id").agg(F.sum("value").alias("value")))
-    sizes = words.groupBy("doc_id").agg(F.sum(F.size("words")).alias("n_words"),
-                                        F.sum(F.when(F.size("words") > 0, F.size("words") + 1)).alias("n"))
-    return sizes.join(sums, "doc_id", "left").select(
-        "doc_id", "n_words", (F.col("value") / F.col("n")).alias("log10_score"))
+              .groupBy("task").applyInArrow(join, "doc_id long, value double, n long, word long"))
+    sums = (joined.join(counts.withColumnRenamed("n", "count"), "word", "left")
+            .groupBy("doc_id").agg(F.sum(F.col("value") + F.coalesce(F.log10("count"), F.lit(0.0))).alias("value"),
+                                   F.sum("n").alias("n")))
+    ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    return ids.join(sums, "doc_id", "left").select(
+        "doc_id", F.coalesce("n", F.lit(0)).alias("n_scored"), (F.col("value") / F.col("n")).alias("log10_score"))
