@@ -7,8 +7,8 @@ known: the mean over those of length 5, else 4, and so on."""
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -35,11 +35,11 @@ def word_counts(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
                 words_per_language: int = WORDS_PER_LANGUAGE) -> DataFrame:
     """(lang, word, n) from about `docs_per_language` labelled documents of each language.
 
-    Documents are drawn by a hash of their text; a language with fewer gives all.
+    `lang` has few values, whose counts are broadcast. Documents are drawn by a hash of their text; a language with fewer gives all.
     Only the `words_per_language` most frequent words are kept."""
     docs = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     share = docs.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
-    drawn = docs.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    drawn = docs.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
     words = (drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -49,31 +49,35 @@ def word_counts(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
 class LanguageModel:
     """Costs (negative log10 frequencies) of words and n-grams in each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.languages = sorted({lang for lang, _, _ in counts})
-        place = {lang: k for k, lang in enumerate(self.languages)}
-        self.counts: list[dict[str, np.ndarray]] = [
-            defaultdict(lambda: np.zeros(len(place), np.float32)) for _ in range(LONGEST + 1)]
+    def __init__(self, counts: Iterable[tuple[str, str, int]]):
+        """`counts` has (language, word, number) without repeats."""
+        words: dict[str, tuple[list[str], list[int]]] = {}
         for lang, word, n in counts:
-            k = place[lang]
-            self.counts[0][word][k] += n
-            padded = f" {word} "
-            for size in range(1, LONGEST + 1):
-                for start in range(len(padded) - size + 1):
-                    self.counts[size][padded[start:start + size]][k] += n
-        self.counts = [dict(c) for c in self.counts]
-
-    @cached_property
-    def costs(self) -> list[tuple[dict[str, int], np.ndarray]]:
-        """By length (0: whole words): row numbers, and costs by row and language."""
-        out = []
-        for counts in self.counts:
-            table = np.array(list(counts.values()), np.float32).reshape(-1, len(self.languages))
-            with np.errstate(divide="ignore"):
-                cost = -np.log10(table / np.maximum(table.sum(0), 1))
-            absent = np.where(np.isinf(cost), 0, cost).max(0, initial=0) + ABSENT
-            out.append(({unit: k for k, unit in enumerate(counts)}, np.where(np.isinf(cost), absent, cost)))
-        return out
+            own = words.setdefault(lang, ([], []))
+            own[0].append(word)
+            own[1].append(n)
+        self.languages = sorted(words)
+        #: By length (0: whole words): row numbers, and costs by row and language.
+        self.costs = [self._table(words, size) for size in range(LONGEST + 1)]
+
+    def _table(self, words: dict[str, tuple[list[str], list[int]]], size: int) -> tuple[dict[str, int], np.ndarray]:
+        rows: dict[str, int] = {}
+        columns = []
+        for lang in self.languages:
+            at, n = array("i"), array("d")
+            for word, count in zip(*words[lang], strict=True):
+                padded = f" {word} "
+                units = [padded[i:i + size] for i in range(len(padded) - size + 1)] if size else [word]
+                at.extend(rows.setdefault(u, len(rows)) for u in units)
+                n.extend([count] * len(units))
+            columns.append(np.bincount(np.asarray(at), np.asarray(n)) if at else np.zeros(0))
+        table = np.zeros((len(rows), len(columns)), np.float32)
+        for k, column in enumerate(columns):
+            table[:len(column), k] = column
+        with np.errstate(divide="ignore"):
+            cost = -np.log10(table / np.maximum(table.sum(0), 1))
+        absent = np.where(np.isinf(cost), 0, cost).max(0, initial=0) + ABSENT
+        return rows, np.where(np.isinf(cost), absent, cost).astype(np.float32)
 
     def cost_of(self, word: str) -> np.ndarray | None:
         """Cost by language, or None if no part of the word is known."""
@@ -94,12 +98,12 @@ class LanguageModel:
         return Scorer(self)
 
     def __getstate__(self):
-        return {"languages": self.languages, "counts": self.counts}
+        return {"languages": self.languages, "costs": self.costs}
 
 
 def train(docs: DataFrame, **bounds: int) -> LanguageModel:
     """Learn from `docs` (text, lang); rows without either are ignored."""
-    return LanguageModel([tuple(r) for r in word_counts(docs, **bounds).collect()])
+    return LanguageModel(word_counts(docs, **bounds).toLocalIterator())
 
 
 class Scorer:

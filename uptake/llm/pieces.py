@@ -12,8 +12,11 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
+from uptake.llm.bpe import PATTERN
+
 PIECES_KEPT = 1_000_000
 SPACES = re.compile(r"\s ")
 AT_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -25,6 +28,40 @@ def tokenizer_of(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself
+    where it prints, else the next one from U+0100 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (chr(256 + n) for n in range(256))
+    return {b: chr(b) if b in prints else next(others) for b in range(256)}
+
+
+class WordEncoder:
+    """Ids of pieces by the tokenizer's own model, word by word, which spares
+    building an encoding with offsets for each piece."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.letters, self.split = byte_letters(), regex.compile(PATTERN)
+        self.known: dict[str, list[int]] = {}
+
+    def _of_word(self, word: str) -> list[int]:
+        if (ids := self.known.get(word)) is None:
+            if len(self.known) > PIECES_KEPT:
+                self.known.clear()
+            text = word.encode().decode("latin-1").translate(self.letters)
+            ids = self.known[word] = [t.id for t in self.model.tokenize(text)]
+        return ids
+
+    def ids(self, piece: str) -> list[int]:
+        if any(s in piece for s in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece[1:].isalpha() and piece[0] == " ":
+            return self._of_word(piece)
+        return [i for word in self.split.findall(piece) for i in self._of_word(word)]
+
+
 class _Numbers(dict):
     """Numbers keys in order of their first use; `new` lists those not yet worked on."""
 

@@ -18,19 +18,11 @@ from tokenizers import Tokenizer
 
 from uptake.llm.batches import text_slices, texts_of
 from uptake.llm.bpe import PATTERN
-from uptake.llm.pieces import PieceTable, sums, tokenizer_of
+from uptake.llm.pieces import PieceTable, byte_letters, sums, tokenizer_of
 
 PAIRS_KEPT = 2_000_000
 
 
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in the vocabulary: itself where it
-    prints, else the next one from U+0100 on."""
-    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (chr(256 + n) for n in range(256))
-    return {b: chr(b) if b in prints else next(others) for b in range(256)}
-
-
 class PrefixCounter:
     """Token counts of a piece's prefixes, one for each length in characters."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.batches import text_slices, texts_of
-from uptake.llm.pieces import PieceTable, sums, tokenizer_of
+from uptake.llm.pieces import PieceTable, WordEncoder, sums, tokenizer_of
 
 MAGIC = 0x3130434144_4B4F54  # "TOKDAC01"
 BLOCK = 512
@@ -94,8 +94,8 @@ class TokenFile:
 @lru_cache(maxsize=1)
 def id_table(tokenizer_path: str) -> PieceTable:
     """Kept from task to task by a Python worker."""
-    tokenizer = tokenizer_of(tokenizer_path)
-    return PieceTable(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    encoder = WordEncoder(tokenizer_of(tokenizer_path))
+    return PieceTable(lambda new: map(encoder.ids, new))
 
 
 def _save(store: fs.FileSystem, path: str, data: bytes) -> None:
