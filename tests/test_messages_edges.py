@@ -109,7 +109,7 @@ def test_line_protocol_escapes(spark):
         "measurement string, topic string, tags map<string,string>, "
         "fields map<string,double>, time timestamp")
     (line,) = [r.line for r in M.line_protocol(pts).collect()]
-    assert line == r"m\ x\,y,k\ ey=v\,a\=l,topic=t f\=1=0.5 0000"
+    assert line == r"m\ x\,y,k\ ey=v\,a\=l,topic=t f\=1=0.5 0"
 
 
 def _unescape_split(text, sep):

@@ -144,7 +144,9 @@ def number_text_sql(x: str) -> str:
     tries = [f"format_string('%.{p - 1}e', {x})" for p in range(1, 18)]
     shortest = "coalesce(" + ", ".join(
         f"if(cast({t} as double) = {x}, {t}, null)" for t in tries) + ")"
-    whole = f"cast(cast({x} as decimal(38,0)) as string)"
+    # Exact up to 2^63; a cast to decimal would print the shortest digits, filled up with zeros.
+    whole = (f"if(abs({x}) < 9223372036854775807D, cast(cast({x} as bigint) as string), "
+             f"cast(cast({x} as decimal(38,0)) as string))")
     small = f"cast(cast({x} as bigint) as string)"
     # Counters are whole and far below 1e15: they take the first, cheap branch.
     return (f"case when abs({x}) < 1e15 and {x} = cast(cast({x} as bigint) as double) "

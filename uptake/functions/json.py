@@ -21,9 +21,21 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Follows a body while it is parsed; no body contains it.
+_END = "\u0001end of body\u0001"
+
+
 def parse_body(body) -> Column:
-    """VARIANT of a JSON text; NULL for NULL, empty or malformed text."""
-    return F.call_function("try_parse_json", _c(body))
+    """VARIANT of a JSON text; NULL for NULL, empty or malformed text.
+
+    The parser ignores what follows the first value.  So the body is parsed as
+    the first of two array items, the second a mark that must come next.
+    """
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), _c(body), F.lit(f',"{_END}"]'.replace("\u0001", "\\u0001"))))
+    # The lambda binds the parsed pair, so that each body is parsed once.
+    return F.transform(F.array(pair), lambda v: F.when(
+        F.call_function("try_variant_get", v, F.lit("$[1]"), F.lit("string")) == _END,
+        F.call_function("try_variant_get", v, F.lit("$[0]"), F.lit("variant"))))[0]
 
 
 def json_kind(v) -> Column:

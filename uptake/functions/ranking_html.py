@@ -78,6 +78,8 @@ class _RankingParser(HTMLParser):
             if node.tag == tag:
                 self.cur = node.parent
                 return
+            if node.tag == "table":  # a stray end tag doesn't close what encloses the table
+                return
             node = node.parent
 
     def handle_data(self, data):
@@ -113,11 +115,8 @@ def ranking_rows_of(html: str | None) -> list[dict]:
     if not html:
         return []
     parser = _RankingParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        return []
+    parser.feed(html)
+    parser.close()
     rows = []
     for table in parser.tables:
         if not _is_ranking(table):

@@ -247,7 +247,7 @@ def line_protocol(points_and_topics: DataFrame) -> DataFrame:
     field_text = F.array_join(F.transform(
         F.array_sort(F.map_entries(number_texts("fields"))),
         lambda e: F.concat(_escape(e["key"], ", ="), F.lit("="), e["value"])), ",")
-    nanos = F.concat(F.unix_micros("time").cast("string"), F.lit("000"))
+    nanos = (F.unix_micros("time").cast("decimal(38,0)") * 1000).cast("string")
     return points_and_topics.select(F.concat(
         _escape(F.col("measurement"), ", "), tag_text, F.lit(" "), field_text,
         F.lit(" "), nanos).alias("line"))

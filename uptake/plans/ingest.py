@@ -15,7 +15,7 @@ from uptake.operators import messages as M
 from uptake.plans import sensors as P
 from uptake.session import run_dir
 from uptake.sources.sinks import write_quarantine, write_series
-from uptake.sources.tables import load, read_countme, read_messages
+from uptake.sources.tables import load, read_countme
 
 DEFAULT_SEQ_FROM = 1794700800000000
 DEFAULT_SEQ_TO = 1794787200000000
@@ -65,8 +65,8 @@ def collect_and_store_job(spark: SparkSession, tables_dir: str, as_of=P.DEFAULT_
     """Targets, responses and weekly totals to messages, then to the store."""
     log = log or run_dir(spark, "collect/messages")
     quarantine = quarantine or run_dir(spark, "collect/quarantine")
-    P.all_sensors_job(spark, tables_dir, as_of, log=log, quarantine=f"{quarantine}/pairs")
-    return ingest_messages(spark, read_messages(spark, log),
+    run = P.all_sensors_job(spark, tables_dir, as_of, log=log, quarantine=f"{quarantine}/pairs")
+    return ingest_messages(spark, run,
                            store or run_dir(spark, "collect/series"),
                            f"{quarantine}/messages", host)
 

@@ -8,6 +8,7 @@ split into the two sinks, so the responses are scanned a single time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,15 +149,42 @@ def _with_topic(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("topic", topic_for("source"))
 
 
+def _publish_run(spark: SparkSession, messages: DataFrame, log: str) -> DataFrame:
+    """Append a run's messages to ``log`` and return them.
+
+    ``seq`` follows the given order within the run and starts after all that
+    the log holds, so that what is published later also counts as later.
+    """
+    run = messages.select("topic", "payload", "seq").checkpoint()
+    try:
+        last = read_messages(spark, log).agg(F.max("seq")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    first = run.agg(F.min("seq")).first()[0]
+    if last is not None and first is not None and first <= last:
+        run = run.withColumn("seq", F.col("seq") + (last + 1 - first))
+    publish(run, log)
+    return run
+
+
+def _check_weekly_download(targets: DataFrame, manifest: DataFrame, as_of, expire_days: float,
+                           path: str) -> None:
+    """Append the refresh verdict of the weekly-totals URL to ``path``: a row when
+    the cached copy is missing, empty or expired, no row when it is fresh."""
+    wanted = Q.request_plan(targets).where(F.col("source") == "epel")
+    D.stale_snapshots(wanted, manifest, as_of, expire_days).write.mode("append").parquet(path)
+
+
 def _run(spark: SparkSession, pairs: DataFrame, job: str, log: str | None,
          quarantine: str | None) -> DataFrame:
     """Checkpoint pairs, append messages to the log and rejects to quarantine."""
     log = log or run_dir(spark, f"{job}/messages")
     quarantine = quarantine or run_dir(spark, f"{job}/quarantine")
     staged = pairs.checkpoint()
-    publish(staged.where(F.col("error").isNull()).select("topic", "payload", "seq"), log)
     write_quarantine(X.rejects_of(staged), quarantine)
-    return read_messages(spark, log)
+    return _publish_run(spark, staged.where(F.col("error").isNull()), log)
 
 
 def _polled_pairs(targets, responses, source):
@@ -235,19 +263,12 @@ def epel_messages(countme: DataFrame, targets: DataFrame, as_of=DEFAULT_AS_OF) -
 def epel_sensor_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                     log: str | None = None, verdicts: str | None = None,
                     expire_days: float = 1) -> DataFrame:
-    """Check the weekly-totals download, then publish weekly hits messages.
-
-    The side output (written to ``verdicts``) is the refresh verdict of the
-    weekly-totals URL: a row when the cached copy is missing, empty or
-    expired, no row when it is fresh.
-    """
+    """Check the weekly-totals download (``verdicts``), then publish weekly hits messages."""
     countme, targets, manifest = _tables(spark, tables_dir, "countme", "targets", "manifest")
-    wanted = Q.request_plan(targets).where(F.col("source") == "epel")
-    verdict = D.stale_snapshots(wanted, manifest, as_of, expire_days)
-    verdict.write.mode("append").parquet(verdicts or run_dir(spark, "epel_sensor/verdict"))
-    log = log or run_dir(spark, "epel_sensor/messages")
-    publish(epel_messages(countme, targets, as_of), log)
-    return read_messages(spark, log)
+    _check_weekly_download(targets, manifest, as_of, expire_days,
+                           verdicts or run_dir(spark, "epel_sensor/verdict"))
+    return _publish_run(spark, epel_messages(countme, targets, as_of),
+                        log or run_dir(spark, "epel_sensor/messages"))
 
 
 def all_sensor_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF):
@@ -261,16 +282,19 @@ def all_sensor_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
 
 def all_sensors_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                    log: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """All seven sensors merged into one message log, duplicates kept."""
+                    log: str | None = None, quarantine: str | None = None,
+                    verdicts: str | None = None, expire_days: float = 1) -> DataFrame:
+    """Check the weekly-totals download (``verdicts``), then merge all seven sensors
+    into one message log, duplicates kept."""
+    _check_weekly_download(*_tables(spark, tables_dir, "targets", "manifest"), as_of, expire_days,
+                           verdicts or run_dir(spark, "all_sensors/verdict"))
     log = log or run_dir(spark, "all_sensors/messages")
     quarantine = quarantine or run_dir(spark, "all_sensors/quarantine")
     pairs, epel = all_sensor_messages(spark, tables_dir, as_of)
     staged = pairs.checkpoint()
-    publish(staged.where(F.col("error").isNull())
-            .select("topic", "payload", "seq").unionByName(epel), log)
     write_quarantine(X.rejects_of(staged), quarantine)
-    return read_messages(spark, log)
+    return _publish_run(spark, staged.where(F.col("error").isNull())
+                        .select("topic", "payload", "seq").unionByName(epel), log)
 
 
 def sensor_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC; every time in the data model is UTC."""
+    """Pin the session to UTC, as every time in the data model is, and let the
+    last of repeated JSON keys count, as other JSON readers do."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

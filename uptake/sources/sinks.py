@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from uptake import schemas
@@ -61,6 +63,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def snapshot_name(as_of) -> str:
     """Folder name of a dated snapshot: the UTC date as ``YYYYMMDD``."""
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(dt.timezone.utc)
     return as_of.strftime("%Y%m%d")
 
 
