@@ -19,7 +19,7 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
 
 
 def _tidy(links: DataFrame) -> DataFrame:
-    return (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,12 +27,12 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates between pulling larger and smaller neighbours to the least one, so
     that paths halve, until every component is a star. Needs a checkpoint folder."""
-    now, before = _tidy(links).checkpoint(), None
+    now, before = _tidy(links).distinct().checkpoint(), None
     while True:
         size = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if size == before:
             break
         before = size
-        now = _tidy(_stars(_tidy(_stars(now, larger=True)), larger=False)).checkpoint()
+        now = _tidy(_stars(_tidy(_stars(now, larger=True)), larger=False)).distinct().checkpoint()
     return (now.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .unionByName(now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))

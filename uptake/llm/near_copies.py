@@ -22,8 +22,8 @@ from uptake.llm.components import components
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
-#: The search for links ends after so many passes in a row without one.
-QUIET_PASSES = 2
+#: Random members of a component that others are compared with in each pass.
+DRAWS = 3
 FINE_BANDS = 200
 FILTER_BITS = 1 << 26
 #: Pairs that are broadcast (16 bytes each) to pick the sets they need.
@@ -164,15 +164,16 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 def _further_pairs(members: DataFrame, turn: int) -> DataFrame:
     """(a, b): in each bucket of `members` (key, id, component) with several components, those
-    outside the largest one, each with a random member of it and one of the smallest."""
-    draw = F.min(F.struct(F.xxhash64("key", "id", F.lit(turn)), F.col("id").alias("hub")))
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), draw.alias("draw"))
-    part = F.struct("size", "component", "draw.hub")
+    outside the largest one, each with random members of it and of the smallest."""
+    draws = F.array(*(F.min_by("id", F.xxhash64("key", "id", F.lit(turn * DRAWS + k))) for k in range(DRAWS)))
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), draws.alias("hubs"))
+    part = F.struct("size", "component", "hubs")
     hubs = (parts.groupBy("key").agg(F.max(part).alias("most"), F.min(part).alias("least"))
             .where("most.component <> least.component"))
     others = members.join(hubs, "key").where("component <> most.component")
-    return _pairs(others.select("id", F.explode(F.array(
-        "most.hub", F.when(F.col("component") != F.col("least.component"), F.col("least.hub")))).alias("hub")))
+    chosen = F.when(F.col("component") == F.col("least.component"), F.col("most.hubs")).otherwise(
+        F.concat("most.hubs", "least.hubs"))
+    return _pairs(others.select("id", F.explode(chosen).alias("hub")))
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
@@ -237,19 +238,17 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = shingle_sets(docs, members).checkpoint()
 
     tried = _first_pairs(members).checkpoint()
-    links = _linked(tried, sets, percent).checkpoint()
-    found = components(links).checkpoint()
+    found = components(_linked(tried, sets, percent)).checkpoint()
     fine = _fine_buckets(members, found).checkpoint()
-    turn = quiet = 0
-    while quiet < QUIET_PASSES:
+    turn, searching = 0, True
+    while searching:
         grouped = fine.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
         pairs = _further_pairs(grouped, turn).join(tried, ["a", "b"], "left_anti").checkpoint()
         new = _linked(pairs, sets, percent).checkpoint()
-        turn, quiet = turn + 1, quiet + 1
-        tried = tried.unionByName(pairs)
-        if not new.isEmpty():
-            links, quiet = links.unionByName(new), 0
-            found = components(links).checkpoint()
+        turn, searching = turn + 1, not new.isEmpty()
+        if searching:
+            tried = tried.unionByName(pairs)
+            found = components(found.toDF("a", "b").unionByName(new)).checkpoint()
     named = named.join(found, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
