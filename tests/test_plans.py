@@ -28,6 +28,22 @@ def test_extractors_run_no_python(spark, tables_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_joins_without_broadcast_shuffle_no_body(spark, tables_dir):
+    targets, responses = load(spark, tables_dir, "targets"), load(spark, tables_dir, "responses")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(X.all_json_readings(targets, responses))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("parseJson") == 1
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    # The projection above the join names every column that was shuffled for it.
+    assert "body_id#" in lines[join - 1]
+    assert "body#" not in lines[join - 1] and "doc#" not in lines[join - 1]
+
+
 def test_weekly_hits_prunes_and_broadcasts_targets(spark, tables_dir):
     df = W.weekly_hits(load(spark, tables_dir, "countme"), load(spark, tables_dir, "targets"))
     plan = _plan(df)

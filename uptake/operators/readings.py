@@ -2,9 +2,9 @@
 
 A target and a distinct landed response at its URL form a *pair*.  Each
 pair yields either a reading (counters plus ``ts``) or a reject reason.
-Bodies are parsed once per response row, before the join to the (small,
-size-checked, broadcast) fetch plan, and the de-duplication of identical
-response rows shuffles a SHA-256 of the body, never the body itself.
+Bodies are parsed once per response row and reduced to their counters
+before the join to the fetch plan, so no shuffle carries a body: identical
+response rows are told by a SHA-256 of it.
 
 Reject reasons, first applicable wins: ``bad_json`` (NULL, empty or
 malformed body, or the wrong top-level shape), ``missing_key`` (a required
@@ -14,6 +14,9 @@ integer or null), ``not_found`` (no matching box).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,7 @@ from uptake.functions.json import (
     is_json_object, json_kind, parse_body,
 )
 from uptake.operators.filters import keep_rows
-from uptake.operators.joins import small_side
-from uptake.operators.requests import plan_requests
+from uptake.operators.requests import is_url_of, plan_requests
 
 JSON_SOURCES = ("dockerhub", "github", "reddit", "vagrantup", "mattermost")
 
@@ -67,18 +69,23 @@ def landed_pairs(targets: DataFrame, responses: DataFrame, sources,
     """Targets of ``sources`` joined to the responses landed at their URL.
 
     Adds ``body_id`` (SHA-256 of the body, the identity of a response row
-    together with url and fetched_at) and ``doc``, the parsed body.
+    together with url and fetched_at) and, for each source, a column of its
+    name with what the body says (see ``reading_exprs``).
     """
-    plan = small_side(plan_requests(targets, endpoints)
-                      .where(F.col("source").isin(*sources))
-                      .select("target_id", "source", "org", "name", "url"))
-    # Only bodies some target wants are hashed and parsed.
-    wanted = small_side(plan.select("url").distinct())
-    landed = (responses.join(wanted, "url", "left_semi")
+    plan = (plan_requests(targets, endpoints)
+            .where(F.col("source").isin(*sources))
+            .select("target_id", "source", "org", "name", "url"))
+    at = {s: is_url_of(F.col("url"), s, endpoints) for s in sources}
+    # Only bodies that some source may want are hashed and parsed.
+    landed = (responses.where(reduce(or_, at.values()))
               .select("url", "fetched_at",
                       F.sha2(F.col("body"), 256).alias("body_id"),
                       parse_body("body").alias("doc")))
-    return landed.join(plan, "url")
+    if "mattermost" in sources:
+        landed = landed.withColumn("records", F.when(at["mattermost"], array_of("doc")))
+    counts = landed.select("url", "fetched_at", "body_id",
+                           *[F.when(at[s], _said(s)).alias(s) for s in sources])
+    return counts.join(plan, "url")
 
 
 def _flat(source: str, doc: Column):
@@ -116,21 +123,21 @@ def _string_at(x: Column, path: str) -> Column:
     return F.when(json_kind(v) == "STRING", get_as(v, "$", "string"))
 
 
-def _chosen_box(doc: Column, name: Column) -> Column:
-    """First element of ``boxes`` whose name equals the target's exactly."""
-    boxes = array_of(doc, "$.boxes")
-    return F.try_element_at(
-        F.filter(boxes, lambda b: _string_at(b, "$.name") == name), F.lit(1))
+def _boxes(doc: Column) -> Column:
+    """Name and downloads of each element of ``boxes``."""
+    return F.transform(array_of(doc, "$.boxes"), lambda b: F.struct(
+        _string_at(b, "$.name").alias("name"),
+        counter_status(b, "$.downloads").alias("status"),
+        counter_value(b, "$.downloads").alias("pulls")))
 
 
-def _box(doc: Column, chosen: Column):
-    status = counter_status(chosen, "$.downloads")
-    values = {"pulls": counter_value(chosen, "$.downloads")}
-    error = (F.when(~is_json_object(doc), F.lit("bad_json"))
+def _box(said: Column, chosen: Column):
+    """Counters of the first box whose name equals the target's exactly."""
+    error = (F.when(said["error"].isNotNull(), said["error"])
              .when(chosen.isNull(), F.lit("not_found"))
-             .when(status == MISSING, F.lit("missing_key"))
-             .when(status == BAD, F.lit("bad_value")))
-    return values, error
+             .when(chosen["status"] == MISSING, F.lit("missing_key"))
+             .when(chosen["status"] == BAD, F.lit("bad_value")))
+    return {"pulls": chosen["pulls"]}, error
 
 
 def _named(key: str):
@@ -152,36 +159,39 @@ def _chat(records: Column):
     return values, error
 
 
-# Per-source intermediate columns, computed once per pair before the
-# counters that read them several times.
-_STAGED = {
-    "vagrantup": ("_chosen", lambda: _chosen_box(F.col("doc"), F.col("name"))),
-    "mattermost": ("_records", lambda: array_of(F.col("doc"), "$")),
-}
+def _said(source: str) -> Column:
+    """What a body says, without regard to a target: the source's counters and
+    ``error``, or all boxes of an owner."""
+    doc = F.col("doc")
+    if source == "vagrantup":
+        return F.struct(_boxes(doc).alias("boxes"),
+                        F.when(~is_json_object(doc), F.lit("bad_json")).alias("error"))
+    if source in FLAT_KEYS:
+        values, error = _flat(source, doc)
+    elif source == "reddit":
+        values, error = _community(doc)
+    elif source == "mattermost":
+        values, error = _chat(F.col("records"))
+    else:
+        raise ValueError(f"not a JSON source: {source}")
+    return F.struct(*[values[c].alias(c) for c in COUNTERS[source]], error.alias("error"))
 
 
-def with_staged(pairs: DataFrame, sources) -> DataFrame:
-    """Add the intermediate columns the given sources' counters read."""
-    for s in sources:
-        if s in _STAGED:
-            name, expr = _STAGED[s]
-            pairs = pairs.withColumn(name, F.when(F.col("source") == s, expr()))
-    return pairs
+def with_box(pairs: DataFrame) -> DataFrame:
+    """Add the target's own box as ``box``, where the pairs have boxes."""
+    if "vagrantup" not in pairs.columns:
+        return pairs
+    own = F.filter(F.col("vagrantup.boxes"), lambda b: b["name"] == F.col("name"))
+    return pairs.withColumn("box", F.try_element_at(own, F.lit(1)))
 
 
 def reading_exprs(source: str):
-    """Counter columns and reject reason of one source, over ``doc`` and the
-    columns added by ``with_staged``."""
-    doc = F.col("doc")
-    if source in FLAT_KEYS:
-        return _flat(source, doc)
-    if source == "reddit":
-        return _community(doc)
+    """Counter columns and reject reason of one source, over the columns of
+    ``landed_pairs`` and ``with_box``."""
+    said = F.col(source)
     if source == "vagrantup":
-        return _box(doc, F.col("_chosen"))
-    if source == "mattermost":
-        return _chat(F.col("_records"))
-    raise ValueError(f"not a JSON source: {source}")
+        return _box(said, F.col("box"))
+    return {c: said[c] for c in COUNTERS[source]}, said["error"]
 
 
 def source_readings(targets: DataFrame, responses: DataFrame, source: str,
@@ -190,7 +200,7 @@ def source_readings(targets: DataFrame, responses: DataFrame, source: str,
 
     Identical response rows count once per target.
     """
-    pairs = with_staged(landed_pairs(targets, responses, [source], endpoints), [source])
+    pairs = with_box(landed_pairs(targets, responses, [source], endpoints))
     values, error = reading_exprs(source)
     out = pairs.select(
         *PAIR_COLUMNS, "body_id",
@@ -245,7 +255,7 @@ def all_json_readings(targets: DataFrame, responses: DataFrame,
     so that all sources share one schema.
     """
     from uptake.functions.columns import format_ts
-    pairs = with_staged(landed_pairs(targets, responses, sources, endpoints), sources)
+    pairs = with_box(landed_pairs(targets, responses, sources, endpoints))
     src = F.col("source")
     ts = F.date_trunc("second", "fetched_at")
     error, payload = None, None

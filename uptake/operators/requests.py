@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,12 @@ def url_for(source="source", endpoints: dict | None = None) -> Column:
     return expr
 
 
+def is_url_of(url: Column, source: str, endpoints: dict | None = None) -> Column:
+    """Whether a URL has the fixed beginning and end of a source's template."""
+    parts = re.split(r"\{(?:org|name)\}", (endpoints or DEFAULT_ENDPOINTS)[source])
+    return url.startswith(parts[0]) & url.endswith(parts[-1])
+
+
 def header_names(source="source") -> Column:
     src = F.col(source) if isinstance(source, str) else source
     expr = F.when(F.lit(False), F.array())
