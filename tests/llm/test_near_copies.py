@@ -86,5 +86,6 @@ def test_nothing_to_group(spark):
 
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 400), (400, 600), (7, 7)], "a long, b long")
-    got = dict(map(tuple, components(links).collect()))
-    assert got == {**dict.fromkeys(range(101), 0), **dict.fromkeys((400, 500, 600), 400)}
+    want = {**dict.fromkeys(range(101), 0), **dict.fromkeys((400, 500, 600), 400)}
+    for task_links in (1 << 20, 7):  # all in one task, and spread over many
+        assert dict(map(tuple, components(links, task_links).collect())) == want

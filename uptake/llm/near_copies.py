@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.batches import list_array
 from uptake.llm.components import components
+from uptake.llm.steps import Steps
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
@@ -227,28 +228,29 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     the same component each; a null doc_id has a null component and is kept.
     Needs a checkpoint folder."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = signatures(docs).checkpoint()
+    keep = Steps(docs.sparkSession, "near-copies").keep
+    signed = keep(signatures(docs))
     # Equal sets are one class, named by its least doc_id; only classes are compared.
     classes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest")
                .agg(F.min("doc_id").alias("id")))
-    named = signed.join(classes, ["n_shingles", "digest"], "left")
+    named = keep(signed.join(classes, ["n_shingles", "digest"], "left").drop("digest"))
     buckets = (named.where("doc_id = id").dropDuplicates(["id"])
                .select("id", F.posexplode("keys").alias("band", "key")))
-    members = _shared(buckets).checkpoint()
-    sets = shingle_sets(docs, members).checkpoint()
+    members = keep(_shared(buckets))
+    sets = keep(shingle_sets(docs, members))
 
-    tried = _first_pairs(members).checkpoint()
-    found = components(_linked(tried, sets, percent)).checkpoint()
-    fine = _fine_buckets(members, found).checkpoint()
+    tried = keep(_first_pairs(members))
+    found = keep(components(_linked(tried, sets, percent)))
+    fine = keep(_fine_buckets(members, found))
     turn, searching = 0, True
     while searching:
         grouped = fine.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        pairs = _further_pairs(grouped, turn).join(tried, ["a", "b"], "left_anti").checkpoint()
-        new = _linked(pairs, sets, percent).checkpoint()
+        pairs = keep(_further_pairs(grouped, turn).join(tried, ["a", "b"], "left_anti"))
+        new = keep(_linked(pairs, sets, percent))
         turn, searching = turn + 1, not new.isEmpty()
         if searching:
             tried = tried.unionByName(pairs)
-            found = components(found.toDF("a", "b").unionByName(new)).checkpoint()
+            found = keep(components(found.toDF("a", "b").unionByName(new)))
     named = named.join(found, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
