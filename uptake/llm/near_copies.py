@@ -174,7 +174,8 @@ def _further_pairs(members: DataFrame, turn: int) -> DataFrame:
     others = members.join(hubs, "key").where("component <> most.component")
     chosen = F.when(F.col("component") == F.col("least.component"), F.col("most.hubs")).otherwise(
         F.concat("most.hubs", "least.hubs"))
-    return _pairs(others.select("id", F.explode(chosen).alias("hub")))
+    # A small part gives the same member for several draws.
+    return _pairs(others.select("id", F.explode(F.array_distinct(chosen)).alias("hub")))
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
