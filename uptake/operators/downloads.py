@@ -42,9 +42,9 @@ def manifest_orphans(manifest: DataFrame, targets: DataFrame,
         "url", "size_bytes", "modified_at")
 
 
-def sensor_freshness(targets: DataFrame, responses: DataFrame, good_pairs: DataFrame,
-                     as_of=DEFAULT_AS_OF, endpoints: dict | None = None) -> DataFrame:
-    """Per polled target: last fetch, last good reading and hours since it.
+def last_seen(targets: DataFrame, responses: DataFrame, good_pairs: DataFrame,
+              endpoints: dict | None = None) -> DataFrame:
+    """Per polled target: its URL, last fetch and last good reading.
 
     ``good_pairs`` holds ``(target_id, fetched_at)`` of pairs that gave a
     reading.  Responses are reduced to their latest fetch per URL before
@@ -54,14 +54,39 @@ def sensor_freshness(targets: DataFrame, responses: DataFrame, good_pairs: DataF
             .select("target_id", "source", "url"))
     last_fetch = responses.groupBy("url").agg(F.max("fetched_at").alias("last_fetch"))
     last_good = good_pairs.groupBy("target_id").agg(F.max("fetched_at").alias("last_good"))
+    return plan.join(last_fetch, "url", "left").join(last_good, "target_id", "left")
+
+
+def sensor_freshness(targets: DataFrame, responses: DataFrame, good_pairs: DataFrame,
+                     as_of=DEFAULT_AS_OF, endpoints: dict | None = None) -> DataFrame:
+    """``last_seen`` with the whole hours since the last good reading."""
     cut = F.unix_micros(F.lit(as_of).cast("timestamp"))
-    return (plan.join(last_fetch, "url", "left")
-            .join(last_good, "target_id", "left")
+    return (last_seen(targets, responses, good_pairs, endpoints)
             .select("target_id", "source", "last_fetch", "last_good",
                     F.floor((cut - F.unix_micros("last_good")) / F.lit(3_600_000_000))
                     .cast("bigint").alias("hours_since_good")))
 
 
+def freshness_alerts(targets: DataFrame, responses: DataFrame, good_pairs: DataFrame,
+                     as_of=DEFAULT_AS_OF, max_age: _dt.timedelta = _dt.timedelta(hours=24),
+                     endpoints: dict | None = None) -> DataFrame:
+    """Targets still fetched within ``max_age`` of ``as_of`` but without a good
+    reading since, and how many distinct responses have failed in a row.
+
+    Responses are counted per URL and time first, by a digest of their bodies.
+    """
+    since = F.lit(as_of - max_age).cast("timestamp")
+    stale = (last_seen(targets, responses, good_pairs, endpoints)
+             .where((F.col("last_fetch") >= since)
+                    & (F.col("last_good").isNull() | (F.col("last_good") < since))))
+    fetches = (responses.select("url", "fetched_at", F.sha2("body", 256).alias("body")).distinct()
+               .groupBy("url", "fetched_at").agg(F.count(F.lit(1)).alias("n")))
+    return (stale.join(fetches, "url")
+            .where(F.col("last_good").isNull() | (F.col("fetched_at") > F.col("last_good")))
+            .groupBy("target_id", "source", "last_fetch", "last_good")
+            .agg(F.sum("n").alias("failed_fetches")))
+
+
 # Reference SQL (DuckDB) with the default endpoints, as_of and expiry.
 _WANTED_SQL = """(SELECT DISTINCT url FROM (SELECT CASE source
   WHEN 'dockerhub' THEN 'https://registry.hub.test/v2/repositories/' || org || '/' || name || '/'

@@ -53,16 +53,17 @@ def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
+def fits(topic: Column, filters: list[str]) -> Column:
+    """Whether one of the topic filters fits the whole topic."""
+    return topic.rlike("|".join(f"(?:{filter_regex(f)})" for f in filters))
+
+
 def measurement_of(topic="topic", subscriptions: dict | None = None) -> Column:
     """The measurement whose subscription fits the whole topic; NULL if none."""
     subscriptions = subscriptions or SUBSCRIPTIONS
     topic = F.col(topic) if isinstance(topic, str) else topic
-    expr = None
-    for name, filters in subscriptions.items():
-        regex = "|".join(f"(?:{filter_regex(f)})" for f in filters)
-        expr = (F.when(topic.rlike(regex), F.lit(name)) if expr is None
-                else expr.when(topic.rlike(regex), F.lit(name)))
-    return expr
+    return F.coalesce(*(F.when(fits(topic, filters), F.lit(name))
+                        for name, filters in subscriptions.items()))
 
 
 def route(messages: DataFrame, subscriptions: dict | None = None) -> DataFrame:
@@ -171,11 +172,35 @@ def points_with_errors(messages: DataFrame, host: str = DEFAULT_HOST,
     return with_decoded(with_tags(routed))
 
 
-def tag_map(cols=("host", *TAGS)) -> Column:
-    """Map of the non-NULL tag columns."""
-    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("value"))
-                        for c in cols])
-    return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+def site_points_with_errors(messages: DataFrame, subscriptions: dict, keep: list[str]) -> DataFrame:
+    """As ``points_with_errors``, for measurements that may share topics.
+
+    ``measurements`` lists those of ``keep`` with a filter that fits the topic, so
+    a message is decoded once however many points it gives."""
+    fitting = F.array(*(F.when(fits(F.col("topic"), filters), F.lit(name))
+                        for name, filters in subscriptions.items() if name in keep and filters))
+    routed = (messages.select("topic", "payload", "seq",
+                              F.array_compact(fitting.cast("array<string>")).alias("measurements"))
+              .where(F.size("measurements") > 0))
+    return with_decoded(with_tags(routed))
+
+
+def tag_map(cols=("host", *TAGS), defaults: dict[str, str] | None = None) -> Column:
+    """Map of the non-NULL tag columns and, where a tag has no value, its default."""
+    defaults = defaults or {}
+    values = {c: F.coalesce(c, F.lit(defaults[c])) if c in defaults else F.col(c) for c in cols}
+    values |= {k: F.lit(v) for k, v in defaults.items() if k not in values}
+    tags = F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*values.values()))
+    return F.map_filter(tags, lambda _, value: value.isNotNull())
+
+
+def site_rows(points: DataFrame, host: str, global_tags: dict[str, str]) -> DataFrame:
+    """One row per measurement and field of ``site_points_with_errors``, tags as a map.
+    Tags of the topic override global ones."""
+    tags = tag_map(TAGS, {**global_tags, "host": host})
+    return (points.select("measurements", tags.alias("tags"), F.explode_outer("fields").alias("field", "value"),
+                          "time", "seq").where(F.col("field").isNotNull())
+            .select(F.explode("measurements").alias("measurement"), "tags", "field", "value", "time", "seq"))
 
 
 def ingest_points(messages: DataFrame, host: str = DEFAULT_HOST,

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from uptake import schemas
 from uptake.operators import messages as M
+from uptake.operators.filters import keep_rows
 from uptake.plans import sensors as P
 from uptake.session import run_dir
-from uptake.sources.sinks import write_quarantine, write_series
+from uptake.sources.sinks import write_quarantine, write_series, write_tagged_rows
 from uptake.sources.tables import load, read_countme
 
 DEFAULT_SEQ_FROM = 1794700800000000
 DEFAULT_SEQ_TO = 1794787200000000
+SITE_SUBSCRIPTIONS = {"images": ["stats/usage/dockerhub/+/+"], "usage": ["stats/usage/+/+/+"],
+                      "social": ["stats/social/+", "stats/social/+/+"]}
+SITE_TAGS = {"site": "north", "org": "unknown"}
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, store: str,
@@ -59,6 +63,29 @@ def ingest_backfill_job(spark: SparkSession, tables_dir: str,
                            quarantine or run_dir(spark, "backfill/quarantine"), host)
 
 
+def site_ingest_job(spark: SparkSession, tables_dir: str, host: str = M.DEFAULT_HOST,
+                    subscriptions: dict[str, list[str]] | None = None,
+                    keep: tuple[str, ...] = ("images", "social"),
+                    global_tags: dict[str, str] | None = None,
+                    store: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The message log ingested with a site's own settings.
+
+    ``subscriptions`` maps measurements to topic filters, only those in ``keep``
+    reach the store, and ``global_tags`` go on every point that has no such tag
+    of its own. A message gives a point for each measurement that takes its topic.
+    """
+    subscriptions = SITE_SUBSCRIPTIONS if subscriptions is None else subscriptions
+    global_tags = SITE_TAGS if global_tags is None else global_tags
+    log = load(spark, tables_dir, "messages")
+    points = M.for_staging(M.site_points_with_errors(log, subscriptions, keep)).checkpoint()
+    rows = M.site_rows(points, host, global_tags)
+    write_tagged_rows(rows, store or run_dir(spark, "site/series"))
+    rejects = keep_rows(points, F.col("error").isNotNull())
+    write_quarantine(rejects.select("topic", "payload", "seq", "measurements", "error"),
+                     quarantine or run_dir(spark, "site/quarantine"))
+    return rows
+
+
 def collect_and_store_job(spark: SparkSession, tables_dir: str, as_of=P.DEFAULT_AS_OF,
                           host: str = M.DEFAULT_HOST, log: str | None = None,
                           store: str | None = None, quarantine: str | None = None) -> DataFrame:

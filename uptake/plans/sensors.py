@@ -8,6 +8,8 @@ split into the two sinks, so the responses are scanned a single time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +132,17 @@ def sensor_freshness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return D.sensor_freshness(targets, responses, good, as_of)
 
 
+def sensor_freshness_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                            max_age: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Targets that are still fetched but have given no good reading for ``max_age``:
+    broken parsers, not dead endpoints."""
+    targets, responses = _tables(spark, tables_dir, "targets", "responses")
+    responses = responses.where(F.col("fetched_at") < F.lit(as_of).cast("timestamp"))
+    good = (keep_rows(all_pairs(targets, responses), F.col("error").isNull())
+            .select("target_id", "fetched_at"))
+    return D.freshness_alerts(targets, responses, good, as_of, max_age)
+
+
 def manifest_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest, targets = _tables(spark, tables_dir, "manifest", "targets")
     return D.manifest_orphans(manifest, targets)

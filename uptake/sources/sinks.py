@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from uptake import schemas
 
@@ -28,10 +29,11 @@ def write_series(rows: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("measurement", "date").parquet(path))
 
 
-def write_points(points: DataFrame, path: str) -> None:
-    """Store points (tag and field maps) as one row per field."""
-    from uptake.operators.points import point_rows
-    write_series(point_rows(points), path)
+def write_tagged_rows(rows: DataFrame, path: str) -> None:
+    """Append rows with a tag map to a store laid out as ``write_series`` does."""
+    (rows.withColumn("date", F.to_date("time"))
+     .repartitionByRange("measurement", "date", "time")
+     .write.mode("append").partitionBy("measurement", "date").parquet(path))
 
 
 def copy_store(staged: DataFrame, path: str) -> None:
