@@ -173,3 +173,8 @@ def test_sqlite_import_round_trip(spark):
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(rows, key=repr)
     out = I.import_countme(spark, path, os.path.join(folder, "parquet"))
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_level_drops_read_the_store_once(spark, tables_dir):
+    plan = P.level_drop_report(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -160,38 +160,28 @@ def level_drops(settled: DataFrame) -> DataFrame:
     """Per series: settled points, drops, greatest drop and time of the last drop.
 
     Within a day, a window over (series, day) compares each point with the one
-    before; the first point of a day is compared with the previous day's last
-    point through a window over per-day summaries.
+    before and each day is reduced to one row. The first point of a day is then
+    compared with the last one of the previous day held.
     """
+    def fallen(value):
+        return F.when(F.col("drop") > 0, value)
+
     day = Window.partitionBy(*SERIES_KEY, "date").orderBy("time")
-    inner = (settled.withColumn("prev", F.lag("value").over(day))
-             .withColumn("drop", F.col("prev") - F.col("value")))
-    within = (inner.groupBy(*SERIES_KEY)
-              .agg(F.count(F.lit(1)).alias("points"),
-                   F.sum(F.when(F.col("drop") > 0, 1).otherwise(0)).alias("drops"),
-                   F.max(F.when(F.col("drop") > 0, F.col("drop"))).alias("max_drop"),
-                   F.max(F.when(F.col("drop") > 0, F.col("time"))).alias("last_drop_time")))
-    days = (settled.groupBy(*SERIES_KEY, "date")
-            .agg(F.min(F.struct("time", "value")).alias("first"),
+    days = (settled.withColumn("drop", F.lag("value").over(day) - F.col("value"))
+            .groupBy(*SERIES_KEY, "date")
+            .agg(F.count(F.lit(1)).alias("points"), F.count(fallen(F.lit(1))).alias("drops"),
+                 F.max(fallen(F.col("drop"))).alias("max_drop"),
+                 F.max(fallen(F.col("time"))).alias("last_drop_time"),
+                 F.min(F.struct("time", "value")).alias("first"),
                  F.max(F.struct("time", "value")).alias("last")))
     across = Window.partitionBy(*SERIES_KEY).orderBy("date")
-    edges = (days.withColumn("prev", F.lag(F.col("last.value")).over(across))
-             .withColumn("drop", F.col("prev") - F.col("first.value"))
-             .where(F.col("drop") > 0)
-             .groupBy(*SERIES_KEY)
-             .agg(F.count(F.lit(1)).alias("edge_drops"),
-                  F.max("drop").alias("edge_max"),
-                  F.max(F.col("first.time")).alias("edge_time")))
-    both = within.alias("w").join(
-        edges.alias("e"),
-        [F.col(f"w.{c}").eqNullSafe(F.col(f"e.{c}")) for c in SERIES_KEY], "left")
-    drops = F.col("w.drops") + F.coalesce(F.col("e.edge_drops"), F.lit(0))
-    return (both.select(
-        *[F.col(f"w.{c}").alias(c) for c in SERIES_KEY],
-        F.col("w.points").alias("points"), drops.cast("bigint").alias("drops"),
-        F.greatest(F.col("w.max_drop"), F.col("e.edge_max")).alias("max_drop"),
-        F.greatest(F.col("w.last_drop_time"), F.col("e.edge_time")).alias("last_drop_time"))
-        .where(F.col("drops") > 0))
+    return (days.withColumn("drop", F.lag("last.value").over(across) - F.col("first.value"))
+            .groupBy(*SERIES_KEY)
+            .agg(F.sum("points").alias("points"),
+                 (F.sum("drops") + F.count(fallen(F.lit(1)))).alias("drops"),
+                 F.max(F.greatest("max_drop", fallen(F.col("drop")))).alias("max_drop"),
+                 F.max(F.greatest("last_drop_time", fallen(F.col("first.time")))).alias("last_drop_time"))
+            .where(F.col("drops") > 0))
 
 
 def stale_series(series: DataFrame, as_of=DEFAULT_AS_OF, quiet="24 hours") -> DataFrame:
