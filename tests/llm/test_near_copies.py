@@ -74,6 +74,19 @@ def test_odd_rows_and_chains(spark):
     check(spark, rows)
 
 
+def test_pairs_among_texts_of_one_form(spark):
+    rng = random.Random(4)
+    form, rows = [f"w{i}" for i in range(200)], []
+    for k in range(400):  # two texts share two of four entries; all others are just too different
+        for copy in range(2):
+            text = list(form)
+            for place, entry in ((30, f"a{k}"), (70, f"b{k}"), (110, f"c{k}-{copy}"), (150, f"d{k}-{copy}")):
+                text[place] = entry
+            rows.append((2 * k + copy, " ".join(text)))
+    rng.shuffle(rows)
+    check(spark, rows)
+
+
 def test_corpus(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text").collect()]
     check(spark, rows)

@@ -6,7 +6,11 @@ empty bin borrows from another by a fixed order of its own, so that similar
 sets borrow alike. Documents that agree on a band of entries meet in a bucket.
 There each is compared with one member, the hub, on the full sets. Members that
 stay apart from the rest of their bucket meet again in finer buckets, with further
-hubs, until that links no more."""
+hubs, until that links no more.
+
+What hashing missed is then found exactly. With shingles in one order for all sets,
+rare ones first, linked sets share one of their first few. Documents that do, but
+aren't in one group yet, are compared."""
 
 from __future__ import annotations
 
@@ -27,6 +31,10 @@ BANDS, ROWS = 20, 5
 DRAWS = 3
 FINE_BANDS = 200
 FILTER_BITS = 1 << 26
+#: One document in so many tells which shingles are common, and so many of those are broadcast
+#: (16 bytes each). That decides how much is compared, not what is found.
+SAMPLED = 16
+COMMON = 1_000_000
 #: Pairs that are broadcast (16 bytes each) to pick the sets they need.
 FEW_PAIRS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -97,8 +105,40 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return map(shingle_set, words_of(batch))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest, keys): size and digest of each document's set, and its band keys."""
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, counts) of the shingles that several of the sampled documents hold, by hash."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_DOCS):
+                shingles = np.concatenate(list(_sets(batch.slice(start, SLICE_DOCS))))
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+
+    counts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+              .select(word_hashes(F.col("text")).alias("words")).mapInArrow(each, "shingle long")
+              .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+              .orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+    hashes, n = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], n[order]
+
+
+def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The first shingles of a sorted set, rare ones first: so many that a set with `percent` of
+    similarity or more shares one of them, and it is among that set's first ones too."""
+    hashes, n = common
+    count = np.zeros(len(shingles), np.int64)
+    if len(hashes):
+        at = np.minimum(np.searchsorted(hashes, shingles), len(hashes) - 1)
+        count = np.where(hashes[at] == shingles, n[at], 0)
+    needed = -(-len(shingles) * percent // 100)
+    return shingles[np.argsort(count, kind="stable")[:len(shingles) - needed + 1]]
+
+
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, digest, keys, rare): size and digest of each document's set, its band
+    keys and its rarest shingles."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer()
@@ -107,16 +147,17 @@ def signatures(docs: DataFrame) -> DataFrame:
                 part = batch.slice(start, SLICE_DOCS)
                 sets = list(_sets(part))
                 keys = [signer.keys(s) if len(s) else np.zeros(0, np.uint64) for s in sets]
+                rare = [rarest(s, common.value, percent) for s in sets]
                 digests = [[int(s.sum(dtype=np.uint64).view(np.int64)), int(mixed(s).sum(dtype=np.uint64).view(np.int64))]
                            for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(digests, pa.list_(pa.int64())),
-                     list_array(np.concatenate(keys).view(np.int64), np.array([len(k) for k in keys]))],
-                    ["doc_id", "n_shingles", "digest", "keys"])
+                     *(list_array(np.concatenate(x).view(np.int64), np.array([len(k) for k in x])) for x in (keys, rare))],
+                    ["doc_id", "n_shingles", "digest", "keys", "rare"])
 
     return (docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-            .mapInArrow(sign, "doc_id long, n_shingles long, digest array<long>, keys array<long>"))
+            .mapInArrow(sign, "doc_id long, n_shingles long, digest array<long>, keys array<long>, rare array<long>"))
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -201,6 +242,27 @@ def _fine_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
     return _shared(fine.where("key IS NOT NULL"))
 
 
+def _unmet_pairs(rare: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all documents of different components that can be linked, by `rare` (id, n, at, key),
+    the places of each set's rarest shingles.
+
+    In a bucket, members of the largest component needn't meet each other. If the
+    shared shingle is the first that two sets share, all others come after it in
+    both, so there must be enough of them left."""
+    grouped = rare.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    grouped = grouped.join(several.select("key"), "key", "left_semi")
+    most = (grouped.groupBy("key", "component").agg(F.count("*").alias("size"))
+            .groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("most")))
+    others = grouped.join(most, "key").where("component <> most").drop("most")
+    a, b = (df.select("key", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "at", "component")))
+            for df, end in ((others, "a"), (grouped, "b")))
+    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    enough = left * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return _pairs(a.join(b, "key").where((F.col("component_a") != F.col("component_b")) & enough)
+                  .select(F.col("id_a").alias("id"), F.col("id_b").alias("hub")))
+
+
 def _pairs(members: DataFrame) -> DataFrame:
     return (members.where("id <> hub")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
@@ -230,13 +292,13 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Needs a checkpoint folder."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keep = Steps(docs.sparkSession, "near-copies").keep
-    signed = keep(signatures(docs))
+    signed = keep(signatures(docs, percent))
     # Equal sets are one class, named by its least doc_id; only classes are compared.
     classes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest")
                .agg(F.min("doc_id").alias("id")))
     named = keep(signed.join(classes, ["n_shingles", "digest"], "left").drop("digest"))
-    buckets = (named.where("doc_id = id").dropDuplicates(["id"])
-               .select("id", F.posexplode("keys").alias("band", "key")))
+    single = named.where("doc_id = id").dropDuplicates(["id"])
+    buckets = single.select("id", F.posexplode("keys").alias("band", "key"))
     members = keep(_shared(buckets))
     sets = keep(shingle_sets(docs, members))
 
@@ -252,6 +314,11 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         if searching:
             tried = tried.unionByName(pairs)
             found = keep(components(found.toDF("a", "b").unionByName(new)))
+    rare = single.select("id", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "key"))
+    pairs = keep(_unmet_pairs(rare, found, percent).join(tried, ["a", "b"], "left_anti"))
+    if not pairs.isEmpty():
+        sets = keep(shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+        found = keep(components(found.toDF("a", "b").unionByName(_linked(pairs, sets, percent))))
     named = named.join(found, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
