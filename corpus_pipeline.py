@@ -25,8 +25,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id in each group of near copies."""
-    copies = near_copies.group_near_copies(docs).where("NOT kept").select("doc_id")
+    """Keep the document of least id in each group of near copies, which have 80 % of their shingles in common."""
+    copies = near_copies.group_near_copies(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -24,6 +24,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.doc_id: bytes(r.decoded).decode() for r in got} == {1: english, 3: german, 4: f"{german} [secret]"}
 
 
+def test_copies_with_a_few_changes_go(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]
+
+
 def test_corpus(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     kept = corpus_pipeline.run(spark, data_dir("sf0.001"))
