@@ -19,11 +19,12 @@ def test_leaks(spark):
     docs = spark.createDataFrame([
         (1, filler + ITEM + " " + filler, 0), (2, filler + other, 0), (3, filler + mixed_up, 0), (4, filler * 5, 0),
         (5, None, 0), (6, "", 0), (7, "two words", 0), (8, ITEM.lower().replace("anna", "Anna").replace("berlin", "Berlin"), 0),
-        (9, ITEM[:40], 0), (9, ITEM[:40], 0), (None, ITEM, 0), (10, filler * 20_000 + ITEM, 0)], "doc_id long, text string, item_id int")
+        (9, ITEM[:40], 0), (9, ITEM[:40], 0), (None, ITEM, 0), (10, filler * 20_000 + ITEM, 0),
+        (11, filler + ITEM.lower(), 0), (12, ITEM.upper() + " " + filler, 0)], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(1, ITEM, 5), (1, ITEM, 5), (2, None, 5), (3, "", 5), (4, "too short", 5), (None, ITEM, 5)],
                                       "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): r.same_values for r in find_leaks(docs, benchmark).collect()}
-    assert got == {(1, 1): True, (2, 1): False, (8, 1): True, (10, 1): True}
+    assert got == {(1, 1): True, (2, 1): False, (8, 1): True, (10, 1): True, (11, 1): True, (12, 1): True}
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 

@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, the units after them and capitalised names
 within a sentence turn into typed placeholders. Windows of five template words
-are joined by hash. What stood in the placeholders must map consistently: one
+are joined by hash. Where they hold placeholders, windows of the plain words in
+lower case are joined too, as text without its capitals shows no names. What stood in the placeholders must map consistently: one
 value of the benchmark to one value in the document. Built-in functions only."""
 
 from __future__ import annotations
@@ -31,16 +32,22 @@ def template(text: Column) -> Column:
 def windows(rows: DataFrame, key: str) -> DataFrame:
     """(key, n, at, hash, slots): each window's place, hash, and words that hold a placeholder.
 
-    `n` is the number of windows. A text of fewer than five words has none."""
+    A window with placeholders has a second row for its plain words, without slots. `n` is the number of windows. A text of fewer than five words has none."""
     words = rows.select(key, F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ").alias("words"))
-    words = words.select(key, "words", F.split(template(F.array_join("words", " ")), " ").alias("template"))
+    text = F.array_join("words", " ")
+    words = words.select(key, "words", F.split(template(text), " ").alias("template"), F.split(F.lower(text), " ").alias("plain"))
     slots = F.zip_with("template", "words", lambda t, w: F.when(t.contains("<"), w).otherwise(""))
     n = F.size("template") - (WINDOW - 1)
     each = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"),
         F.array_join(F.slice("slots", i, WINDOW), " ").alias("slots")))
-    return (words.select(key, "template", slots.alias("slots"), n.alias("n")).where("n > 0")
-            .select(key, "n", F.inline(each)))
+    held = F.filter(F.sequence(F.lit(1), F.size("slots")), lambda p: F.element_at("slots", p) != "")
+    around = F.array_distinct(F.flatten(F.transform(held, lambda p: F.sequence(
+        F.greatest(p - (WINDOW - 1), F.lit(1)), F.least(p, F.col("n"))))))
+    plain = F.transform(around, lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice("plain", i, WINDOW)).alias("hash"), F.lit(" " * (WINDOW - 1)).alias("slots")))
+    return (words.select(key, "template", "plain", slots.alias("slots"), n.alias("n")).where("n > 0")
+            .select(key, "n", F.inline(F.concat(each, plain))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
