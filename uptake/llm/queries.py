@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import benchmark_leaks, bpe, code_search, language, language_model, passages, secrets, token_counts, token_files
+from uptake.llm import (
+    benchmark_leaks, bpe, code_search, fill_in_middle, language, language_model, passages, secrets, sentence_pieces,
+    token_counts, token_files,
+)
 from uptake.llm.near_copies import group_near_copies
 from uptake.session import run_dir, table_path
 
@@ -100,3 +103,20 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's sentence-piece ids and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged for infilling, and the text rebuilt from that, as digests."""
+    docs = fill_in_middle.rearrange(_table(spark, tables_dir, "documents"), seed="1:")
+    return fill_in_middle.restore(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
