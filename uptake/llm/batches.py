@@ -35,3 +35,10 @@ def list_array(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Lists of `counts` items each, taken in order from `values`."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def lists_of(lists: pa.ListArray) -> Iterator[list[int]]:
+    """The lists of a column, one at a time; null counts as empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    values, ends = lists.flatten().to_numpy(), np.cumsum(sizes)
+    return (values[end - size:end].tolist() for size, end in zip(sizes, ends, strict=True))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from uptake.llm.batches import text_slices, texts_of
+from uptake.llm.batches import lists_of, text_slices, texts_of
 
 SPACE = "▁"
 #: No token goes on over a space that follows another character.
@@ -53,21 +53,27 @@ class PrefixEncoder(dict):
         self.processor, self.apart = processor, NeighbourTests(processor)
         self.bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.lengths = list(map(len, self.apart.names))
+        self.letters: dict[str, int] = {}
         self.automaton = ahocorasick.Automaton()
         for token, name in enumerate(self.apart.names):
             # Special tokens and those for single bytes never come from merging.
-            if not (processor.is_control(token) or processor.is_byte(token) or processor.is_unknown(token)):
+            if processor.is_control(token) or processor.is_byte(token) or processor.is_unknown(token):
+                continue
+            if len(name) == 1:
+                self.letters[name] = token
+            else:
                 self.automaton.add_word(name, (token, len(name) - 1))
         self.automaton.make_automaton()
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
-        size, apart = self.apart.size, self.apart
-        last = [0] * (len(piece) + 1)  # 0 at the start and where a character outside the vocabulary ends
-        for end, (token, back) in self.automaton.iter(piece):
-            if not last[end + 1]:
+        size, apart, letter = self.apart.size, self.apart, self.letters.get
+        # A prefix ends in its last character's token, unless a longer one fits on the prefix before it.
+        last, found = [0, *[letter(c, 0) for c in piece]], -1
+        for end, (token, back) in self.automaton.iter(piece):  # of those with the same end, the longest first
+            if end != found:
                 before = last[end - back]
                 if not before or apart[before * size + token]:
-                    last[end + 1] = token
+                    last[end + 1], found = token, end
         ids, end = [], len(piece)
         while end:
             if token := last[end]:
@@ -128,7 +134,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [processor.decode(ids or []) for ids in part.column("ids").to_pylist()]
+                texts = [processor.decode(ids) for ids in lists_of(part.column("ids"))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "decoded"])
 
