@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm import (
     benchmark_leaks, bpe, code_search, fill_in_middle, language, language_model, passages, secrets, sentence_pieces,
-    token_counts, token_files,
+    source_terms, token_counts, token_files,
 )
 from uptake.llm.near_copies import group_near_copies
 from uptake.session import run_dir, table_path
@@ -120,3 +120,8 @@ def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_in_middle.restore(docs).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from those of other sources in its language."""
+    return source_terms.divergence(_table(spark, tables_dir, "documents"))
