@@ -38,6 +38,12 @@ def _split(texts: pa.StringArray) -> pa.ListArray:
         len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data)), " ")
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array and how often each occurs."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
 def tally(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, documents): occurrences and documents, to be summed over rows of equal keys."""
 
@@ -49,9 +55,11 @@ def tally(docs: DataFrame) -> DataFrame:
             groups = pa.StructArray.from_arrays([batch.column(k) for k in GROUP_KEY], GROUP_KEY).to_pylist()
             number = {g: k for k, g in enumerate(dict.fromkeys((g["lang"], g["source"]) for g in groups))}
             group = np.array([number[g["lang"], g["source"]] for g in groups], np.int64)
-            keys, n = np.unique(group[doc] * many + word, return_counts=True)
-            once = np.unique(doc * many + word)
-            documents = np.unique(group[once // many] * many + once % many, return_counts=True)[1]
+            held, times = _runs(np.sort(doc * many + word))
+            keys = group[held // many] * many + held % many
+            order = np.argsort(keys, kind="stable")
+            keys, documents = _runs(keys[order])
+            n = np.add.reduceat(times[order], np.cumsum(documents) - documents) if len(keys) else documents
             lang, source = (pa.array([g[k] for g in number], pa.string()).take(pa.array(keys // many)) for k in (0, 1))
             rows = pa.RecordBatch.from_arrays(
                 [lang, source, words.dictionary.take(pa.array(keys % many)), pa.array(n), pa.array(documents)],
@@ -78,7 +86,7 @@ def frequent_terms(docs: DataFrame, steps: Steps, digest: Callable[[Column], Col
     words = tally(docs).withColumn("digest", digest(F.col("term")))
 
     def frequent(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("source", *TERM_KEY).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        counts = steps.keep(rows.groupBy("source", *TERM_KEY).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
         kept = (counts.groupBy(TERM_KEY).agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"))
                 .where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"))
         return counts.drop("documents").join(kept, TERM_KEY)
@@ -87,8 +95,8 @@ def frequent_terms(docs: DataFrame, steps: Steps, digest: Callable[[Column], Col
     texts = steps.keep(_maybe_among(words, counts).select("digest", "term").distinct()
                        .groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("greatest")))
     shared = texts.where("text != greatest").select("digest")
-    again = frequent(_maybe_among(words, shared).join(shared, "digest", "left_semi"))
-    return (steps.keep(counts.join(shared, "digest", "left_anti").unionByName(again)), texts.drop("greatest"))
+    again = frequent(_maybe_among(words, shared)).join(shared, "digest")
+    return counts.join(shared, "digest", "left_anti").unionByName(again), texts.drop("greatest")
 
 
 def _share(n: Column | int, size: Column, terms: Column) -> Column:
@@ -113,15 +121,16 @@ def divergence(docs: DataFrame, top: int = 200, digest: Callable[[Column], Colum
     steps = Steps(docs.sparkSession, "source-terms")
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts, texts = frequent_terms(docs, steps, digest)
+    counts = steps.keep(counts)
     langs = (counts.select(*TERM_KEY, "total").distinct()
              .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_size")))
     sizes = counts.groupBy(GROUP_KEY).agg(F.sum("n").alias("size"), F.count("*").alias("held"))
-    groups = (docs.select(GROUP_KEY).distinct().join(sizes, GROUP_KEY, "left").join(langs, "lang", "left")
-              .na.fill(0, ["size", "held", "terms", "lang_size"])
-              .withColumn("unused", _share(0, F.col("size"), F.col("terms"))))
-    groups = steps.keep(groups)
-    shares = (counts.join(groups, GROUP_KEY)
-              .withColumn("p", _share(F.col("n"), F.col("size"), F.col("terms"))))
+    groups = steps.keep(docs.select(GROUP_KEY).distinct().join(sizes, GROUP_KEY, "left").join(langs, "lang", "left")
+                        .na.fill(0, ["size", "held", "terms", "lang_size"])
+                        .withColumn("unused", _share(0, F.col("size"), F.col("terms"))))
+    shares = steps.keep(counts.join(groups, GROUP_KEY)
+                        .select(*TERM_KEY, "source", "unused", _share(F.col("n"), F.col("size"), F.col("terms")).alias("p"),
+                                _share(F.col("total"), F.col("lang_size"), F.col("terms")).alias("q")))
     return _compared(shares, groups).unionByName(_outstanding(shares, texts, top))
 
 
@@ -160,8 +169,7 @@ def _compared(shares: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _outstanding(shares: DataFrame, texts: DataFrame, top: int) -> DataFrame:
     """Part `term`. Only terms that reach the last listed value get their text."""
-    q = _share(F.col("total"), F.col("lang_size"), F.col("terms"))
-    above = (shares.withColumn("q", q).where("p > q")
+    above = (shares.where("p > q")
              .select(*GROUP_KEY, "digest", "term", _gap(F.col("p"), F.col("q")).alias("value")))
     by_value = Window.partitionBy(GROUP_KEY).orderBy(F.desc("value"))
     least = (above.select(*GROUP_KEY, "value", F.row_number().over(by_value).alias("rank")).where(F.col("rank") <= top)
