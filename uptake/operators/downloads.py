@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.operators.requests import plan_requests
@@ -22,16 +22,22 @@ def stale_snapshots(wanted: DataFrame, manifest: DataFrame, as_of=DEFAULT_AS_OF,
     at ``as_of``; a copy exactly that old, or modified after ``as_of``, is
     fresh).
     """
+    at = F.array(F.lit(as_of).cast("timestamp"))
+    return download_verdicts(wanted, manifest, at, expire_days).select("url", "reason").where("reason IS NOT NULL")
+
+
+def download_verdicts(wanted: DataFrame, manifest: DataFrame, times: Column, expire_days: float = 1) -> DataFrame:
+    """(run, url, reason) for each wanted URL and each of ``times``, an array of
+    timestamps: why it had to be downloaded again then, NULL if it was fresh."""
     urls = wanted.select("url").distinct()
     listed = manifest.select("url", "size_bytes", "modified_at",
                              F.lit(True).alias("listed"))
-    age = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("modified_at")
+    age = F.unix_micros("run") - F.unix_micros("modified_at")
     reason = (F.when(F.col("listed").isNull(), F.lit("missing"))
               .when(F.col("size_bytes") == 0, F.lit("empty"))
               .when(age > F.lit(int(expire_days * _DAY_MICROS)), F.lit("expired")))
-    return (urls.join(listed, "url", "left")
-            .select("url", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (urls.join(listed, "url", "left").withColumn("run", F.explode(times))
+            .select("run", "url", reason.alias("reason")))
 
 
 def manifest_orphans(manifest: DataFrame, targets: DataFrame,

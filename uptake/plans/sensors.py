@@ -266,7 +266,11 @@ def ranking_sensor_job(spark: SparkSession, tables_dir: str, log: str | None = N
 
 def epel_messages(countme: DataFrame, targets: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """``stats/usage/epel/{org}/{version}`` messages of the weekly hits."""
-    hits = W.weekly_hits(countme, targets, as_of)
+    return weekly_messages(W.weekly_hits(countme, targets, as_of))
+
+
+def weekly_messages(hits: DataFrame) -> DataFrame:
+    """Messages of weekly hits, published at their ``ts``."""
     return hits.select(
         topic_of("epel", version="version").alias("topic"),
         encode_payload(["hits"], "ts").alias("payload"),
