@@ -7,7 +7,9 @@ import datetime as dt
 import os
 import sqlite3
 import tempfile
+from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -113,8 +115,46 @@ def test_merge_and_compaction_are_idempotent(spark, tables_dir):
     assert once == twice
     compacted = _rows(P.compact_store(spark, store))
     assert compacted == once == _rows(P.compact_store(spark, store))
-    fast = _rows(P.merge_into_store(spark, store, batch, only_touched=True))
-    assert fast == once
+
+
+def _files(store):
+    return {(str(p.relative_to(store)), p.stat().st_mtime_ns) for p in Path(store).glob("measurement=*/*/*.parquet")}
+
+
+def test_small_merge_leaves_other_folders_alone(spark, tables_dir, tmp_path):
+    store = str(tmp_path / "store")
+    write_series(load(spark, tables_dir, "series"), store)
+    P.compact_store(spark, store)
+    before = _files(store)
+    P.compact_store(spark, store)
+    assert _files(store) == before
+    batch = load(spark, tables_dir, "messages").limit(40)
+    rows, _ = M.ingest(batch)
+    touched = {f"measurement={r.measurement}/date={r.date}" for r in rows.collect()}
+    merged = _rows(P.merge_into_store(spark, store, batch))
+    assert merged == _rows(S.resolve_points(load(spark, tables_dir, "series").unionByName(rows)))
+    assert {f.rsplit("/", 1)[0] for f, _ in before ^ _files(store)} == touched
+    # A writer that only appends leaves its folders to be settled by the next call.
+    write_series(rows.withColumn("seq", F.col("seq") + 1), store)
+    assert _rows(P.compact_store(spark, store).drop("seq")) == _rows(spark.createDataFrame([], ROW).drop("seq").unionByName(
+        S.resolve_points(load(spark, tables_dir, "series").unionByName(rows).unionByName(
+            rows.withColumn("seq", F.col("seq") + 1))).drop("seq")))
+
+
+def test_stopped_merge_is_finished_by_the_next(spark, tables_dir, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    write_series(load(spark, tables_dir, "series"), store)
+    old, batch = _rows(read_store(spark, store)), load(spark, tables_dir, "messages")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(P, "overwrite_partitions", stop)
+        P.merge_into_store(spark, store, batch)
+    assert _rows(read_store(spark, store)) == old
+    rows, _ = M.ingest(batch)
+    assert _rows(P.compact_store(spark, store)) == _rows(S.resolve_points(load(spark, tables_dir, "series").unionByName(rows)))
 
 
 def _land(df, folder, parts):

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,22 +23,12 @@ from uptake.operators.filters import keep_rows
 from uptake.operators.readings import PAIR_COLUMNS
 from uptake.plans.sensors import all_pairs, weekly_messages
 from uptake.session import run_dir
-from uptake.sources.tables import load
+from uptake.sources.tables import load, read_or_empty
 
 RESPONSE_KEY = ["url", "fetched_at", "body_id"]
 RECORD = "run timestamp, url string, fetched_at timestamp, body_id string"
 
 
-def _read_record(spark: SparkSession, path: str) -> DataFrame:
-    """Responses published so far; none before the first run."""
-    try:
-        return spark.read.schema(RECORD).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], RECORD)
-
-
 def _write_runs(rows: DataFrame, path: str) -> None:
     """Write rows under their runs' folders, replacing what a stopped call left there."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -91,7 +80,7 @@ def collect_runs(spark: SparkSession, targets: DataFrame, responses: DataFrame,
     ``since`` limits a call to responses fetched from then on, which spares regular
     calls the whole history. ``seq`` is unique as long as a run has fewer messages
     than an hour has microseconds."""
-    record = _read_record(spark, f"{out}/published")
+    record = read_or_empty(spark, f"{out}/published", RECORD)
     if since is not None:
         responses = responses.where(F.col("fetched_at") >= F.lit(since).cast("timestamp"))
     due = due_responses(responses, record).checkpoint()

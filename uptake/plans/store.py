@@ -12,12 +12,15 @@ from uptake.operators import messages as M
 from uptake.operators import series as S
 from uptake.session import run_dir
 from uptake.sources.sinks import (
-    copy_store, export_snapshot, overwrite_partitions, write_series,
+    export_snapshot, overwrite_partitions, write_series,
 )
-from uptake.sources.tables import load, read_store
+from uptake.sources.tables import load, read_or_empty, read_store
 
 DEFAULT_AS_OF = S.DEFAULT_AS_OF
 DEFAULT_START = _dt.datetime(2026, 11, 10, tzinfo=_dt.timezone.utc)
+FOLDER = ["measurement", "date"]
+SETTLED_FILES = "measurement string, date date, file string"
+SETTLING_NOTES = "staged string, done boolean"
 DEFAULT_STOP = _dt.datetime(2026, 11, 20, tzinfo=_dt.timezone.utc)
 
 
@@ -158,52 +161,68 @@ def store_reconcile(spark: SparkSession, tables_dir: str, host: str = M.DEFAULT_
 # ---------------------------------------------------------------- maintenance
 
 def merge_into_store(spark: SparkSession, store: str, messages: DataFrame,
-                     host: str = M.DEFAULT_HOST, quarantine: str | None = None,
-                     only_touched: bool = False) -> DataFrame:
+                     host: str = M.DEFAULT_HOST, quarantine: str | None = None) -> DataFrame:
     """Upsert a batch of messages into the store at ``store``, in place.
 
     Afterwards the store holds exactly the settled union of its rows and the
     batch: a later seq replaces a value at the same key and time, ties go to
     the greater value, and fields absent from the batch keep their old
     values.  Merging the same batch again changes nothing.
-
-    Settling is a per-key maximum, so it composes: with ``only_touched`` only
-    the (measurement, date) folders the batch touches are read, settled with
-    the batch and rewritten.  That is exact when the store is already settled
-    (for instance kept so by ``compact_store``); otherwise the whole store is
-    settled.
     """
     pts = M.for_staging(M.points_with_errors(messages, host)).checkpoint()
-    staged_rows = M.to_series_rows(pts)
     if quarantine:
         M.rejects_of(pts).write.mode("append").parquet(quarantine)
-    existing = read_store(spark, store)
-    if only_touched:
-        # (measurement, date) pairs are bounded by the calendar, not the data.
-        touched = staged_rows.select("measurement", "date").distinct()
-        existing = existing.join(F.broadcast(touched), ["measurement", "date"], "left_semi")
-    merged = S.resolve_points(existing.unionByName(staged_rows))
-    staging = run_dir(spark, "store_merge/staging")
-    write_series(merged, staging, mode="overwrite")
-    if only_touched:
-        overwrite_partitions(read_store(spark, staging), store)
-    else:
-        copy_store(read_store(spark, staging), store)
-    return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
+    return settle_into_store(spark, store, M.to_series_rows(pts))
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite the store at ``store`` to one settled row per key, in place.
+    """Bring the store at ``store`` to one settled row per key, in place."""
+    return settle_into_store(spark, store, spark.createDataFrame([], schemas.SERIES))
+
 
-    The settled copy is staged under the shared folder first, since Spark
-    does not overwrite a path it is reading.
+def settle_into_store(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Add ``rows`` to the store and settle it, rewriting only the (measurement,
+    date) folders that need it.
+
+    Those are the folders that ``rows`` touch and those with a file that no
+    earlier call has settled, by the record kept in ``store/_settled``. New
+    contents are complete in a folder of their own before the first old one is
+    replaced. If a call is stopped while replacing, the next one finishes it first.
     """
-    staging = run_dir(spark, "store_compaction/staging")
-    write_series(S.resolve_points(read_store(spark, store)), staging, mode="overwrite")
-    copy_store(read_store(spark, staging), store)
+    finish_settling(spark, store)
+    record = read_or_empty(spark, f"{store}/_settled/files", SETTLED_FILES)
+    unsettled = _files_of(read_store(spark, store)).join(record, FOLDER + ["file"], "left_anti")
+    # (measurement, date) pairs are bounded by the calendar, not the data.
+    due = unsettled.select(FOLDER).union(rows.select(FOLDER)).distinct().checkpoint()
+    if not due.isEmpty():
+        existing = read_store(spark, store).join(F.broadcast(due), FOLDER, "left_semi")
+        staged = run_dir(spark, "settled")
+        write_series(S.resolve_points(existing.unionByName(rows)), staged)
+        _note(spark, store, staged, done=False)
+        finish_settling(spark, store)
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
 
 
+def finish_settling(spark: SparkSession, store: str) -> None:
+    """Replace folders by staged contents that are complete but not yet noted as taken over."""
+    notes = read_or_empty(spark, f"{store}/_settled/notes", SETTLING_NOTES)
+    for note in notes.groupBy("staged").agg(F.bool_or("done").alias("done")).where("NOT done").collect():
+        staged = read_store(spark, note.staged)
+        overwrite_partitions(staged, store)
+        replaced = _files_of(read_store(spark, store)).join(staged.select(FOLDER).distinct(), FOLDER, "left_semi")
+        replaced.coalesce(1).write.mode("append").parquet(f"{store}/_settled/files")
+        _note(spark, store, note.staged, done=True)
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    return rows.select(*FOLDER, F.col("_metadata.file_name").alias("file")).distinct()
+
+
+def _note(spark: SparkSession, store: str, staged: str, done: bool) -> None:
+    (spark.createDataFrame([(staged, done)], SETTLING_NOTES).coalesce(1)
+     .write.mode("append").parquet(f"{store}/_settled/notes"))
+
+
 # Reference SQL (DuckDB) of the merge and the reconciliation: settling over
 # the store plus the ingested log, and log-side against store-side points.
 STORE_MERGE_SQL = (

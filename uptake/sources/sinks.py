@@ -36,16 +36,6 @@ def write_tagged_rows(rows: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("measurement", "date").parquet(path))
 
 
-def copy_store(staged: DataFrame, path: str) -> None:
-    """Overwrite the store at ``path`` with an already clustered store.
-
-    Every staged file lies in one folder, so a plain partitioned write keeps
-    the layout without another shuffle.
-    """
-    (staged.select(*schemas.SERIES_COLUMNS)
-     .write.mode("overwrite").partitionBy("measurement", "date").parquet(path))
-
-
 def overwrite_partitions(rows: DataFrame, path: str) -> None:
     """Replace only the (measurement, date) folders that ``rows`` touch."""
     (rows.select(*schemas.SERIES_COLUMNS)
