@@ -15,13 +15,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptake.plans import collection, health, ingest, log, recovery, sensors, store, weekly
+from uptake.plans import collection, health, ingest, log, recovery, rollups, sensors, store, weekly
 
 
 def jobs() -> dict:
     """Job name to plan function ``fn(spark, tables_dir)``."""
     out = {}
-    for module in (weekly, sensors, collection, health, log, ingest, store, recovery):
+    for module in (weekly, sensors, collection, health, log, ingest, store, recovery, rollups):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_")

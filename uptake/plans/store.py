@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from uptake import schemas
 from uptake.operators import messages as M
 from uptake.operators import series as S
+from uptake.operators.adoption import adoption_report
 from uptake.session import run_dir
 from uptake.sources.sinks import (
     export_snapshot, overwrite_partitions, write_series,
@@ -144,6 +145,12 @@ def org_adoption_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return S.org_adoption(current)
 
 
+def adoption_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        period: _dt.timedelta = _dt.timedelta(days=7)) -> DataFrame:
+    """Each organisation's downloads, hits, stars and page rank side by side, with their change."""
+    return adoption_report(_series(spark, tables_dir), as_of, period)
+
+
 def backup_snapshot_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                         backup_root: str | None = None) -> DataFrame:
     """Dated, settled full copy of the store; the live store is left as is."""
