@@ -69,6 +69,17 @@ def tally(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, source string, term string, n long, documents long")
 
 
+def vocabulary(docs: DataFrame) -> DataFrame:
+    """(term) with fewer repeats than the texts have."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=SLICE_BYTES):
+            terms = _split(batch.column("text")).flatten().unique()
+            yield pa.RecordBatch.from_arrays([terms.filter(pc.not_equal(terms, ""))], ["term"])
+
+    return docs.select("text").mapInArrow(distinct, "term string")
+
+
 def _maybe_among(rows: DataFrame, digests: DataFrame) -> DataFrame:
     """`rows` without most of those whose digest isn't in `digests`."""
     word = F.shiftright(F.col("digest").bitwiseAND(F.lit(FILTER_BITS - 1)), 6)
@@ -83,7 +94,7 @@ def frequent_terms(docs: DataFrame, steps: Steps, digest: Callable[[Column], Col
     the language hold, and the text (digest, text) of each digest.
 
     `term` is empty unless several terms share the digest; `total` counts all sources."""
-    words = tally(docs).withColumn("digest", digest(F.col("term")))
+    words, terms = (rows.withColumn("digest", digest(F.col("term"))) for rows in (tally(docs), vocabulary(docs)))
 
     def frequent(rows: DataFrame) -> DataFrame:
         counts = steps.keep(rows.groupBy("source", *TERM_KEY).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
@@ -92,7 +103,7 @@ def frequent_terms(docs: DataFrame, steps: Steps, digest: Callable[[Column], Col
         return counts.drop("documents").join(kept, TERM_KEY)
 
     counts = steps.keep(frequent(words.withColumn("term", F.lit(""))))
-    texts = steps.keep(_maybe_among(words, counts).select("digest", "term").distinct()
+    texts = steps.keep(_maybe_among(terms, counts).distinct()
                        .groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("greatest")))
     shared = texts.where("text != greatest").select("digest")
     again = frequent(_maybe_among(words, shared)).join(shared, "digest")
@@ -121,7 +132,6 @@ def divergence(docs: DataFrame, top: int = 200, digest: Callable[[Column], Colum
     steps = Steps(docs.sparkSession, "source-terms")
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts, texts = frequent_terms(docs, steps, digest)
-    counts = steps.keep(counts)
     langs = (counts.select(*TERM_KEY, "total").distinct()
              .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_size")))
     sizes = counts.groupBy(GROUP_KEY).agg(F.sum("n").alias("size"), F.count("*").alias("held"))
