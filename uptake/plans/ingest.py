@@ -116,6 +116,39 @@ def countme_import_job(spark: SparkSession, tables_dir: str, out: str | None = N
                           out or run_dir(spark, "countme"))
 
 
+def refresh_countme(spark: SparkSession, download: DataFrame, table: str) -> DataFrame:
+    """Bring the imported table at ``table`` up to date with a new download.
+
+    Returns (weeknum, status, rows_before, rows_after, hits_before, hits_after) for
+    every week of either. Weeks are compared by sums of two hashes of their rows, so
+    no rows are matched. Only ``new`` and ``changed`` weeks are written and ``gone``
+    ones emptied; files of the ``same`` weeks stay. The download is read to its end
+    first, so a value that doesn't fit its column stops the refresh before any change.
+    """
+    columns = [f.name for f in schemas.COUNTME.fields]
+    download = download.select(columns).checkpoint()
+
+    def weeks(rows: DataFrame, when: str) -> DataFrame:
+        text = F.to_json(F.struct(columns), {"ignoreNullFields": "false"})
+        digest = [F.sum(F.xxhash64(F.lit(k), text).cast("decimal(20,0)")) for k in (1, 2)]
+        return rows.groupBy("weeknum").agg(
+            F.count("*").alias(f"rows_{when}"), F.coalesce(F.sum("hits"), F.lit(0)).alias(f"hits_{when}"),
+            F.struct(*digest).alias(f"digest_{when}"))
+
+    same = ((F.col("rows_before") == F.col("rows_after")) & (F.col("digest_before") == F.col("digest_after")))
+    status = (F.when(F.col("rows_before").isNull(), "new").when(F.col("rows_after").isNull(), "gone")
+              .when(same, "same").otherwise("changed"))
+    counts = ["rows_before", "rows_after", "hits_before", "hits_after"]
+    report = (weeks(read_countme(spark, table), "before").join(weeks(download, "after"), "weeknum", "full")
+              .select("weeknum", status.alias("status"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts)).checkpoint())
+    due = report.where(F.col("status").isin("new", "changed")).select("weeknum")
+    (download.join(F.broadcast(due), "weeknum", "left_semi").repartition("weeknum")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("weeknum").parquet(table))
+    for week in report.where("status = 'gone'").select("weeknum").collect():  # bounded by the calendar
+        download.drop("weeknum").limit(0).write.mode("overwrite").parquet(f"{table}/weeknum={week.weeknum}")
+    return report
+
+
 # Reference SQL (DuckDB): the import keeps the table's rows unchanged.
 COUNTME_IMPORT_SQL = """
 SELECT os_name, repo_tag, weeknum, hits, os_version, os_variant, os_arch, sys_age, repo_arch

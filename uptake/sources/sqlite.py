@@ -68,26 +68,29 @@ class SqliteReader(DataSourceReader):
                 rows = cur.fetchmany(_BATCH_ROWS)
                 if not rows:
                     break
-                columns = [pa.array([_coerce(r[i], k) for r in rows], type=t)
-                           for i, (k, t) in enumerate(zip(kinds, types))]
+                try:
+                    columns = [pa.array([_coerce(r[i], k) for r in rows], type=t)
+                               for i, (k, t) in enumerate(zip(kinds, types))]
+                except ValueError as misfit:
+                    raise ValueError(f"table {self.table}: {misfit}") from None
                 yield pa.RecordBatch.from_arrays(columns, names=names)
         finally:
             con.close()
 
 
 def _coerce(value, is_long: bool):
+    """A stored value as its column's type. SQLite lets a column hold anything,
+    so a value that doesn't fit is an error and not a silent NULL."""
     if value is None:
         return None
     if is_long:
-        if isinstance(value, bool):
-            return int(value)
-        if isinstance(value, int):
-            return value if -(1 << 63) <= value < (1 << 63) else None
-        if isinstance(value, float) and value.is_integer():
-            return int(value)
-        if isinstance(value, str) and value.strip().lstrip("-").isdigit():
-            return int(value.strip())
-        return None
+        try:
+            number = int(value)
+        except (ValueError, OverflowError):
+            number = None
+        if number is None or not -(1 << 63) <= number < (1 << 63) or (isinstance(value, float) and number != value):
+            raise ValueError(f"not a whole number of 64 bits: {value!r}")
+        return number
     if isinstance(value, bytes):
         return value.decode("utf-8", "replace")
     return str(value)
