@@ -13,6 +13,7 @@ CASES = [
     (P.release_share, W.RELEASE_SHARE_SQL),
     (P.os_match_audit, W.OS_MATCH_AUDIT_SQL),
     (P.release_totals_by_week, W.RELEASE_TOTALS_BY_WEEK_SQL),
+    (P.market_share_by_week, W.MARKET_SHARE_BY_WEEK_SQL),
 ]
 
 
@@ -85,19 +86,27 @@ def test_trend_matches_reference_sql(spark, duck, tables_dir):
     assert_same(P.weekly_hits_trend(spark, tables_dir), duck, W.WEEKLY_HITS_TREND_SQL)
 
 
-def test_match_broadcasts_totals_when_targets_are_many(spark, tables_dir, monkeypatch):
-    from uptake.operators import joins
-    real = joins.small_side
-    calls = []
-
-    def strict(df, max_rows=joins.BROADCAST_MAX_ROWS):
-        calls.append(df)
-        return real(df, 0) if len(calls) == 1 else real(df, max_rows)
-
-    monkeypatch.setattr(W, "small_side", strict)
-    countme, targets = (P.load(spark, tables_dir, "countme"), P.load(spark, tables_dir, "targets"))
+@pytest.mark.parametrize("shares", [1, 16])
+def test_patterns_find_the_names_that_like_finds(spark, monkeypatch, shares):
+    """Against a plain LIKE of every pair, on made-up names and patterns."""
+    monkeypatch.setattr(W, "FRAGMENT_SHARES", shares)
+    names = ["Alpha Linux", "ALPHA LINUX", "alpha", "al", "a", "", " ", "Straße", "STRASSE", "a\\b", "a\\\\b", "50%", "x_y",
+             "éclair OS", "😀 os", "Beta Linux 9", "beta", "aaa", "aaaa", None]
+    patterns = ["%", "%%", "_", "__", "", "____%", "alpha%", "%linux", "%linux%", "%a%a%", "al", "a_pha", "strasse", "straße%",
+                "a\\b", "a\\\\b", "%\\%", "_ os", "😀%", "É%", "nothing like it", "%9", "aaa", "%\\", None]
+    rows = spark.createDataFrame([(n,) for n in names + names[:3]], "os_name string")
+    likes = spark.createDataFrame([(p,) for p in patterns + patterns[:3]], "p string").select(
+        W.like_pattern("p").alias("like_pattern"))
+    want = rows.join(likes, F.expr("upper(os_name) LIKE like_pattern")).distinct()
+    got = [tuple(r) for r in W.matching_names(rows, likes).collect()]
+    assert sorted(got) == sorted(map(tuple, want.collect())) and len(got) > 60
+
+
+def test_building_weekly_hits_starts_no_job(spark, tables_dir):
+    countme, targets = (P.load(spark, tables_dir, t) for t in ("countme", "targets"))
+    spark.sparkContext.setJobGroup("building", "weekly hits")
     df = W.weekly_hits(countme, targets)
-    assert len(calls) >= 2
-    assert "BroadcastNestedLoopJoin" in df._jdf.queryExecution().executedPlan().toString()
-    monkeypatch.setattr(W, "small_side", real)
-    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, W.weekly_hits(countme, targets).collect()))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("running", "weekly hits")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan

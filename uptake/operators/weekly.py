@@ -6,24 +6,27 @@ when ``upper(os_name) LIKE upper(pattern)``, the pattern being its query or
 its org; a backslash in the pattern is an ordinary character.
 
 Plan shape: the latest week is a scalar subquery pushed into the scan; the
-table is then pre-aggregated to one row per (OS name, release) *before* the
-theta join, so the nested-loop LIKE match sees distinct names, not raw rows,
-and the targets side is broadcast only after its size is checked.
+table is then pre-aggregated to one row per (OS name, release).  LIKE has no
+join key, so patterns find names through an index of the names' fragments, and
+only names that hold a pattern's rarest fragment are checked.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import (
     is_release_tag, like_pattern, release_version, target_pattern,
 )
-from uptake.operators.joins import small_side
 
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 1, tzinfo=_dt.timezone.utc)
+# Characters of the longest fragment in the index of OS names.
+FRAGMENT = 3
+# Tasks that share the names of one fragment, since most names may hold it.
+FRAGMENT_SHARES = 16
 
 
 def epel_targets(targets: DataFrame) -> DataFrame:
@@ -52,18 +55,45 @@ def name_totals(rows: DataFrame, by=()) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
+def fragments(text: Column) -> Column:
+    """The distinct pieces of a text of up to ``FRAGMENT`` characters, the empty one included."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.substring(text, i, F.lit(n)) for n in range(FRAGMENT + 1)]))))
+
+
+def matching_names(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(os_name, like_pattern)`` where the upper-cased name fits the pattern.
+
+    A name that fits holds every fragment of the text between the pattern's
+    wildcards.  The fragment that the fewest names hold selects the names to
+    check; a pattern of wildcards only has the empty fragment, which all hold.
+    """
+    names = names.where("os_name IS NOT NULL").select("os_name").distinct()
+    index = names.select("os_name", F.explode(fragments(F.upper("os_name"))).alias("fragment"))
+    plain = F.split(F.replace("like_pattern", F.lit("\\\\"), F.lit("\\")), "[%_]+")
+    parts = (patterns.where("like_pattern IS NOT NULL").select("like_pattern").distinct()
+             .select("like_pattern", F.explode(F.array_distinct(F.flatten(
+                 F.transform(plain, fragments)))).alias("fragment")))
+    held = index.groupBy("fragment").agg(F.count(F.lit(1)).alias("names"))
+    rarest = (parts.join(held, "fragment", "left").groupBy("like_pattern")
+              .agg(F.min_by("fragment", F.coalesce("names", F.lit(0))).alias("fragment")))
+    shares = F.sequence(F.lit(0), F.lit(FRAGMENT_SHARES - 1))
+    share = F.pmod(F.hash("os_name"), F.lit(FRAGMENT_SHARES)).alias("share")
+    return (index.select("*", share)
+            .join(rarest.select("*", F.explode(shares).alias("share")), ["fragment", "share"])
+            .where(F.expr("upper(os_name) LIKE like_pattern"))
+            .select("os_name", "like_pattern"))
+
+
 def match_os(totals: DataFrame, targets: DataFrame) -> DataFrame:
     """Join OS-name totals to every distribution target whose pattern fits.
 
     A row may match several targets; each counts it.
     """
-    pats = epel_targets(targets)
-    small = small_side(pats)
-    if small is pats:
-        # Too many targets to broadcast: broadcast the per-name totals instead
-        # (one row per OS spelling and release), checked the same way.
-        totals = small_side(totals)
-    return totals.join(small, F.expr("upper(os_name) LIKE like_pattern"))
+    patterns = epel_targets(targets)
+    found = matching_names(totals, patterns).join(patterns, "like_pattern").drop("like_pattern")
+    return totals.join(found, "os_name")
 
 
 def hits_by_release(matched: DataFrame) -> DataFrame:
@@ -151,6 +181,20 @@ def release_totals_by_week(countme: DataFrame) -> DataFrame:
     return by_release.unionByName(all_rows)
 
 
+def market_share_by_week(countme: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each target's share of the hits of all operating systems, per week and release.
+
+    ``total_hits`` counts every OS name, also those that no target matches, and
+    rows without one.  ``share`` is NULL where there are no hits.  Patterns may
+    overlap or miss names, so the shares of a week needn't add up to 1.
+    """
+    everyone = release_totals_by_week(countme).select(
+        "weeknum", "version", F.col("hits").alias("total_hits"))
+    return (weekly_hits_history(countme, targets).join(everyone, ["weeknum", "version"])
+            .select("target_id", "org", "weeknum", "version", "hits", "total_hits",
+                    F.try_divide("hits", "total_hits").alias("share")))
+
+
 # Reference SQL (DuckDB) over tables registered under their names, stating
 # what the weekly reports return with the default as_of.  DuckDB's LIKE has
 # no escape character, so a backslash is literal there as well.
@@ -239,3 +283,10 @@ SELECT target_id, org, weeknum, version, hits,
        hits - lag(hits) OVER (PARTITION BY target_id, version ORDER BY weeknum) AS change
 FROM h
 """
+
+MARKET_SHARE_BY_WEEK_SQL = f"""
+WITH h AS ({WEEKLY_HITS_HISTORY_SQL}), everyone AS ({RELEASE_TOTALS_BY_WEEK_SQL})
+SELECT h.target_id, h.org, h.weeknum, h.version, h.hits, e.hits AS total_hits,
+       CASE WHEN e.hits <> 0 THEN h.hits / e.hits END AS share
+FROM h JOIN everyone e ON e.weeknum = h.weeknum AND e.version = h.version
+"""

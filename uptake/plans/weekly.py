@@ -41,3 +41,9 @@ def weekly_hits_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change of each target's hits per release and in total."""
     return W.weekly_hits_trend(load(spark, tables_dir, "countme"),
                                load(spark, tables_dir, "targets"))
+
+
+def market_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distribution target's share of all repository hits, per release and week."""
+    return W.market_share_by_week(load(spark, tables_dir, "countme"),
+                                  load(spark, tables_dir, "targets"))
