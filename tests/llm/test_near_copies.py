@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+
 from tests.conftest import data_dir
 from uptake.llm.components import components
-from uptake.llm.near_copies import group_near_copies
+from uptake.llm.near_copies import group_near_copies, sketch
 
 
 def shingles(text):
@@ -97,6 +99,23 @@ def test_nothing_to_group(spark):
     check(spark, [(1, "all alone here with some words"), (2, None)])
 
 
+def test_versions_of_one_id_are_all_searched(spark):
+    rng = random.Random(5)
+    first, second = (rng.choices([f"w{i}" for i in range(5000)], k=200) for _ in range(2))
+    rows = [(9, " ".join(first)), (9, " ".join(second)), (20, " ".join(first[:-3])), (30, " ".join(second[2:])), (40, "else")]
+    got = {r.doc_id: r.component_id for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {9: 9, 20: 9, 30: 9, 40: 40}
+
+
+def test_bitmaps_differ_no_more_than_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 5, 100, 3000):
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.union1d(a[size // 3:], rng.integers(0, 2**63, size // 4, np.uint64))
+        bits = sum(int(x).bit_count() for x in sketch(a) ^ sketch(b))
+        assert bits <= len(np.setxor1d(a, b)) and (size > 100 or bits % 2 == len(np.setxor1d(a, b)) % 2)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 400), (400, 600), (7, 7)], "a long, b long")
     want = {**dict.fromkeys(range(101), 0), **dict.fromkeys((400, 500, 600), 400)}

@@ -10,7 +10,8 @@ hubs, until that links no more.
 
 What hashing missed is then found exactly. With shingles in one order for all sets,
 rare ones first, linked sets share one of their first few. Documents that do, but
-aren't in one group yet, are compared."""
+aren't in one group yet, are compared: first by small bitmaps that tell how much two
+sets differ at least, then on the full sets."""
 
 from __future__ import annotations
 
@@ -35,6 +36,8 @@ FILTER_BITS = 1 << 26
 #: (16 bytes each). That decides how much is compared, not what is found.
 SAMPLED = 16
 COMMON = 1_000_000
+#: Longs of a set's bitmap, of 64 bits each.
+SKETCH_LONGS = 8
 #: Pairs that are broadcast (16 bytes each) to pick the sets they need.
 FEW_PAIRS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -135,9 +138,19 @@ def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent:
     return shingles[np.argsort(count, kind="stable")[:len(shingles) - needed + 1]]
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit.
+
+    Shingles that two sets share flip the same bits, so the bitmaps differ in no
+    more bits than the sets in shingles."""
+    bits = SKETCH_LONGS * 64
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
 def signatures(docs: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, keys, rare): size and digest of each document's set, its band
-    keys and its rarest shingles."""
+    """(doc_id, n_shingles, digest, keys, rare, sketch): size and digest of each document's set, its
+    band keys, its rarest shingles and its bitmap."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +166,13 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(digests, pa.list_(pa.int64())),
-                     *(list_array(np.concatenate(x).view(np.int64), np.array([len(k) for k in x])) for x in (keys, rare))],
-                    ["doc_id", "n_shingles", "digest", "keys", "rare"])
+                     *(list_array(np.concatenate(x).view(np.int64), np.array([len(k) for k in x]))
+                       for x in (keys, rare, [sketch(s) for s in sets]))],
+                    ["doc_id", "n_shingles", "digest", "keys", "rare", "sketch"])
 
     return (docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-            .mapInArrow(sign, "doc_id long, n_shingles long, digest array<long>, keys array<long>, rare array<long>"))
+            .mapInArrow(sign, "doc_id long, n_shingles long, digest array<long>, keys array<long>, rare array<long>, "
+                              "sketch array<long>"))
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -242,24 +257,30 @@ def _fine_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
     return _shared(fine.where("key IS NOT NULL"))
 
 
-def _unmet_pairs(rare: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """(a, b): all documents of different components that can be linked, by `rare` (id, n, at, key),
-    the places of each set's rarest shingles.
+def _unmet_pairs(single: DataFrame, found: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(a, b): all documents of different components in `found` that can be linked, by the places of
+    their rarest shingles and by the bitmaps in `single` (id, n, rare, sketch).
 
     In a bucket, members of the largest component needn't meet each other. If the
     shared shingle is the first that two sets share, all others come after it in
     both, so there must be enough of them left."""
-    grouped = rare.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    grouped = grouped.join(several.select("key"), "key", "left_semi")
+    grouped = single.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rare = grouped.select("id", "n", "component", F.posexplode("rare").alias("at", "key"))
+    # Most shingles are in one document only. Nothing but their hashes is shuffled.
+    several = keep(rare.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x <> y").select("key"))
+    grouped = keep(rare.join(several, "key", "left_semi").join(single.select("id", "sketch"), "id"))
     most = (grouped.groupBy("key", "component").agg(F.count("*").alias("size"))
             .groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("most")))
     others = grouped.join(most, "key").where("component <> most").drop("most")
-    a, b = (df.select("key", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "at", "component")))
+    a, b = (df.select("key", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "at", "component", "sketch")))
             for df, end in ((others, "a"), (grouped, "b")))
+    sizes = F.col("n_a") + F.col("n_b")
     left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    enough = left * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    return _pairs(a.join(b, "key").where((F.col("component_a") != F.col("component_b")) & enough)
+    enough = left * (100 + percent) >= sizes * percent
+    differ = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LONGS))
+    alike = differ * (100 + percent) <= sizes * (100 - percent)
+    return _pairs(a.join(b, "key").where((F.col("component_a") != F.col("component_b")) & enough & alike)
                   .select(F.col("id_a").alias("id"), F.col("id_b").alias("hub")))
 
 
@@ -291,13 +312,18 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     the same component each; a null doc_id has a null component and is kept.
     Needs a checkpoint folder."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keep = Steps(docs.sparkSession, "near-copies").keep
-    signed = keep(signatures(docs, percent))
-    # Equal sets are one class, named by its least doc_id; only classes are compared.
-    classes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest")
-               .agg(F.min("doc_id").alias("id")))
-    named = keep(signed.join(classes, ["n_shingles", "digest"], "left").drop("digest"))
-    single = named.where("doc_id = id").dropDuplicates(["id"])
+    steps = Steps(docs.sparkSession, "near-copies")
+    keep = steps.keep
+    signed = keep(signatures(docs, percent).withColumn("row", F.monotonically_increasing_id()))
+    # Equal sets are one class, named by its least doc_id; only one row of each class is compared.
+    classes = keep(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest")
+                   .agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                   .select("n_shingles", "digest", F.col("first.doc_id").alias("id"), "first.row"))
+    single = keep(signed.drop("digest").join(classes.select("row"), "row", "left_semi")
+                  .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "rare", "sketch"))
+    named = keep(signed.select("doc_id", "n_shingles", "digest")
+                 .join(classes.drop("row"), ["n_shingles", "digest"], "left").drop("digest"))
+    steps.drop(signed)
     buckets = single.select("id", F.posexplode("keys").alias("band", "key"))
     members = keep(_shared(buckets))
     sets = keep(shingle_sets(docs, members))
@@ -314,8 +340,8 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         if searching:
             tried = tried.unionByName(pairs)
             found = keep(components(found.toDF("a", "b").unionByName(new)))
-    rare = single.select("id", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "key"))
-    pairs = keep(_unmet_pairs(rare, found, percent).join(tried, ["a", "b"], "left_anti"))
+    steps.drop(sets)
+    pairs = keep(_unmet_pairs(single, found, percent, keep).join(tried, ["a", "b"], "left_anti"))
     if not pairs.isEmpty():
         sets = keep(shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
         found = keep(components(found.toDF("a", "b").unionByName(_linked(pairs, sets, percent))))

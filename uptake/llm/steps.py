@@ -15,9 +15,17 @@ class Steps:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.folder, self.count = spark, run_dir(spark, job), 0
+        self.paths: dict[DataFrame, str] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[kept] = path
+        return kept
+
+    def drop(self, kept: DataFrame) -> None:
+        """Delete a table that `keep` returned, once no later step reads it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(kept))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
