@@ -185,18 +185,10 @@ def of_wanted(docs: DataFrame, wanted: DataFrame,
     """(doc_id, hashes): what `make` gives for the documents whose id is in `wanted` (id), and some others.
 
     Texts aren't shuffled: a bitmap of hashed ids, of fixed size, tells each task
-    which of its documents may be wanted."""
-    slot = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(FILTER_BITS))
-    maps = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    bits = docs.sparkSession.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in maps})
+    which of its documents may be wanted, and only those are split into words."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = bits.value
         for batch in batches:
-            at = zip(batch.column("bucket").to_pylist(), batch.column("bit").to_pylist(), strict=True)
-            maybe = pa.array([m in maps and bool(maps[m][k >> 3] >> (k & 7) & 1) for m, k in at], pa.bool_())
-            batch = batch.filter(maybe)
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
                 made = list(make(part))
@@ -204,10 +196,17 @@ def of_wanted(docs: DataFrame, wanted: DataFrame,
                     [part.column("doc_id"), list_array(np.concatenate(made).view(np.int64), np.array([len(m) for m in made]))],
                     ["doc_id", "hashes"])
 
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    return (docs.where("doc_id IS NOT NULL")
-            .select("doc_id", F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"),
-                    word_hashes(F.col("text")).alias("words"))
+    def slot(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+    maps = (wanted.select(slot(F.col("id").cast("long")).alias("slot"))
+            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    bit = F.bitmap_bit_position(slot(F.col("doc_id"))).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.where("doc_id IS NOT NULL").withColumn("bucket", F.bitmap_bucket_number(slot(F.col("doc_id"))))
+            .join(F.broadcast(maps), "bucket").where(F.getbit(byte, bit.bitwiseAND(7)) == 1)
+            .select("doc_id", word_hashes(F.col("text")).alias("words"))
             .mapInArrow(each, "doc_id long, hashes array<long>"))
 
 
