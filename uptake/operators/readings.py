@@ -123,7 +123,7 @@ def _string_at(x: Column, path: str) -> Column:
     return F.when(json_kind(v) == "STRING", get_as(v, "$", "string"))
 
 
-def _boxes(doc: Column) -> Column:
+def box_list(doc: Column) -> Column:
     """Name and downloads of each element of ``boxes``."""
     return F.transform(array_of(doc, "$.boxes"), lambda b: F.struct(
         _string_at(b, "$.name").alias("name"),
@@ -164,7 +164,7 @@ def _said(source: str) -> Column:
     ``error``, or all boxes of an owner."""
     doc = F.col("doc")
     if source == "vagrantup":
-        return F.struct(_boxes(doc).alias("boxes"),
+        return F.struct(box_list(doc).alias("boxes"),
                         F.when(~is_json_object(doc), F.lit("bad_json")).alias("error"))
     if source in FLAT_KEYS:
         values, error = _flat(source, doc)

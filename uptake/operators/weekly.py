@@ -48,6 +48,11 @@ def release_rows(countme: DataFrame) -> DataFrame:
             .withColumn("version", release_version("repo_tag")))
 
 
+def week_start(weeknum) -> Column:
+    """The Monday, 00:00 UTC, on which a week starts; week 0 starts on 1970-01-05."""
+    return F.timestamp_seconds(F.col(weeknum) * 7 * 86400 + 4 * 86400)
+
+
 def name_totals(rows: DataFrame, by=()) -> DataFrame:
     """Hits (NULL as 0) and row count per OS name and release."""
     return (rows.groupBy(*by, "os_name", "version")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake import schemas
 from uptake.operators import messages as M
+from uptake.operators import weekly as W
 from uptake.operators.filters import keep_rows
 from uptake.plans import sensors as P
 from uptake.session import run_dir
@@ -98,6 +99,21 @@ def collect_and_store_job(spark: SparkSession, tables_dir: str, as_of=P.DEFAULT_
                            f"{quarantine}/messages", host)
 
 
+def weekly_hits_backfill_job(spark: SparkSession, tables_dir: str, host: str = M.DEFAULT_HOST,
+                             log: str | None = None, store: str | None = None,
+                             quarantine: str | None = None) -> DataFrame:
+    """Publish and store each target's hits of every week on file, so that charts start with history.
+
+    A week's points have the time at which it starts. Targets without an org have no topic.
+    """
+    countme, targets = load(spark, tables_dir, "countme"), load(spark, tables_dir, "targets")
+    history = (W.weekly_hits_history(countme, targets).where("org IS NOT NULL")
+               .withColumn("ts", W.week_start("weeknum")))
+    run = P.publish_run(spark, P.weekly_messages(history), log or run_dir(spark, "hits_backfill/messages"))
+    return ingest_messages(spark, run, store or run_dir(spark, "hits_backfill/series"),
+                           quarantine or run_dir(spark, "hits_backfill/quarantine"), host)
+
+
 def import_countme(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Copy the weekly-totals table once into a Parquet table partitioned by week.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import encode_payload, format_ts, topic_for, topic_of
+from uptake.operators import boxes as B
 from uptake.operators import downloads as D
 from uptake.operators import ranking as R
 from uptake.operators import readings as X
@@ -162,7 +163,7 @@ def _with_topic(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("topic", topic_for("source"))
 
 
-def _publish_run(spark: SparkSession, messages: DataFrame, log: str) -> DataFrame:
+def publish_run(spark: SparkSession, messages: DataFrame, log: str) -> DataFrame:
     """Append a run's messages to ``log`` and return them.
 
     ``seq`` follows the given order within the run and starts after all that
@@ -197,7 +198,7 @@ def _run(spark: SparkSession, pairs: DataFrame, job: str, log: str | None,
     quarantine = quarantine or run_dir(spark, f"{job}/quarantine")
     staged = pairs.checkpoint()
     write_quarantine(X.rejects_of(staged), quarantine)
-    return _publish_run(spark, staged.where(F.col("error").isNull()), log)
+    return publish_run(spark, staged.where(F.col("error").isNull()), log)
 
 
 def _polled_pairs(targets, responses, source):
@@ -284,7 +285,7 @@ def epel_sensor_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     countme, targets, manifest = _tables(spark, tables_dir, "countme", "targets", "manifest")
     _check_weekly_download(targets, manifest, as_of, expire_days,
                            verdicts or run_dir(spark, "epel_sensor/verdict"))
-    return _publish_run(spark, epel_messages(countme, targets, as_of),
+    return publish_run(spark, epel_messages(countme, targets, as_of),
                         log or run_dir(spark, "epel_sensor/messages"))
 
 
@@ -310,7 +311,7 @@ def all_sensors_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     pairs, epel = all_sensor_messages(spark, tables_dir, as_of)
     staged = pairs.checkpoint()
     write_quarantine(X.rejects_of(staged), quarantine)
-    return _publish_run(spark, staged.where(F.col("error").isNull())
+    return publish_run(spark, staged.where(F.col("error").isNull())
                         .select("topic", "payload", "seq").unionByName(epel), log)
 
 
@@ -323,3 +324,8 @@ def sensor_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count("error").alias("rejects"))
             .withColumn("reject_share", F.col("rejects") / F.col("pairs")))
+
+
+def unwatched_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes in the landed lists of monitored owners that no target watches yet."""
+    return B.unwatched_boxes(*_tables(spark, tables_dir, "targets", "responses"))
