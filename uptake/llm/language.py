@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 LONGEST = 5
 DOCS_PER_LANGUAGE = 2000
 WORDS_PER_LANGUAGE = 100_000
-MEMO_WORDS = 500_000
+MEMO_WORDS = 100_000
 #: Added to the cost of the rarest known unit for one that a language lacks.
 ABSENT = 1.0
 #: Words that count towards certainty; those of a text depend on each other.
