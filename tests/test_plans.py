@@ -44,10 +44,10 @@ def test_joins_without_broadcast_shuffle_no_body(spark, tables_dir):
     assert "body#" not in lines[join - 1] and "doc#" not in lines[join - 1]
 
 
-def test_weekly_hits_prunes_and_broadcasts_targets(spark, tables_dir):
+def test_weekly_hits_prunes_and_matches_by_key(spark, tables_dir):
     df = W.weekly_hits(load(spark, tables_dir, "countme"), load(spark, tables_dir, "targets"))
     plan = _plan(df)
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "EqualTo(weeknum,ScalarSubquery" in plan
 
 
