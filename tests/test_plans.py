@@ -56,6 +56,14 @@ def test_settling_uses_hash_aggregation(spark, tables_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_settling_for_a_write_shuffles_once(spark, tables_dir):
+    series = load(spark, tables_dir, "series")
+    settled = S.resolve_by_time(series.unionByName(series))
+    plan = _plan(settled)
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(measurement" in plan
+    assert settled.exceptAll(S.resolve_points(series)).isEmpty() and settled.count() == S.resolve_points(series).count()
+
+
 def test_range_read_pushes_filters(spark, tables_dir):
     import datetime as dt
     df = S.read_series(load(spark, tables_dir, "series"), "usage",

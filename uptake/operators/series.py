@@ -58,6 +58,15 @@ def resolve_points(series: DataFrame) -> DataFrame:
             .select(*SERIES_COLUMNS))
 
 
+def resolve_by_time(series: DataFrame) -> DataFrame:
+    """``resolve_points``, with each task holding a range of (measurement, time).
+
+    For results that are written in that order. All rows of a point have the
+    same measurement and time, so one shuffle serves both settling and writing.
+    """
+    return resolve_points(series.drop("date").repartitionByRange("measurement", "time"))
+
+
 def read_series(series: DataFrame, measurement: str = "usage", start=None, stop=None,
                 tags: dict | None = None, fields=None) -> DataFrame:
     """Settled points of one measurement in ``[start, stop)``, with tag

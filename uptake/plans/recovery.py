@@ -44,7 +44,7 @@ def recover_store(spark: SparkSession, backup: str, messages: DataFrame, store:
     points = M.for_staging(M.points_with_errors(messages, host)).checkpoint()
     write_quarantine(M.rejects_of(points), quarantine)
     restored = read_store(spark, backup).unionByName(M.to_series_rows(points))
-    write_series(S.resolve_points(restored), store, mode="error")
+    write_series(restored, store, mode="error", settle=True)
     switch_store(spark, store, switches)
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)
 
@@ -56,7 +56,7 @@ def store_recovery_job(spark: SparkSession, tables_dir: str, backup_at: dt.datet
     Below ``root``: dated snapshots in ``backups``, rebuilt stores in ``stores``."""
     root = root or run_dir(spark, "recovery")
     since = F.unix_micros(F.lit(backup_at).cast("timestamp"))
-    backup = export_snapshot(S.resolve_points(load(spark, tables_dir, "series").where(F.col("seq") < since)),
+    backup = export_snapshot(load(spark, tables_dir, "series").where(F.col("seq") < since),
                              f"{root}/backups", backup_at)
     return recover_store(spark, backup, load(spark, tables_dir, "messages").where(F.col("seq") >= since),
                          f"{root}/stores/{time.time_ns()}", f"{root}/switches", f"{root}/quarantine", host)

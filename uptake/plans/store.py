@@ -155,7 +155,7 @@ def backup_snapshot_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
                         backup_root: str | None = None) -> DataFrame:
     """Dated, settled full copy of the store; the live store is left as is."""
     root = backup_root or run_dir(spark, "backups")
-    path = export_snapshot(_settled(spark, tables_dir), root, as_of)
+    path = export_snapshot(_series(spark, tables_dir), root, as_of)
     return read_store(spark, path).select(*schemas.SERIES_COLUMNS)
 
 
@@ -204,7 +204,7 @@ def settle_into_store(spark: SparkSession, store: str, rows: DataFrame) -> DataF
     if not due.isEmpty():
         existing = read_store(spark, store).join(F.broadcast(due), FOLDER, "left_semi")
         staged = run_dir(spark, "settled")
-        write_series(S.resolve_points(existing.unionByName(rows)), staged)
+        write_series(existing.unionByName(rows), staged, settle=True)
         _note(spark, store, staged, done=False)
         finish_settling(spark, store)
     return read_store(spark, store).select(*schemas.SERIES_COLUMNS)

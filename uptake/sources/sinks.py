@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake import schemas
+from uptake.operators.series import resolve_by_time
 
 
 def publish(messages: DataFrame, path: str) -> None:
@@ -15,7 +16,7 @@ def publish(messages: DataFrame, path: str) -> None:
     messages.select("topic", "payload", "seq").write.mode("append").parquet(path)
 
 
-def write_series(rows: DataFrame, path: str, mode: str = "append") -> None:
+def write_series(rows: DataFrame, path: str, mode: str = "append", settle: bool = False) -> None:
     """Write series rows partitioned by measurement and date.
 
     Rows are range-partitioned on (measurement, date, time) first, so each
@@ -23,10 +24,11 @@ def write_series(rows: DataFrame, path: str, mode: str = "append") -> None:
     data spreads a batch over a year of dates (unclustered, every task would
     write a file into every date it touches), and a busy day of a hot
     measurement is split across tasks by time instead of landing in one.
+    With ``settle``, each point is reduced to its last write on the way.
     """
-    (rows.select(*schemas.SERIES_COLUMNS)
-     .repartitionByRange("measurement", "date", "time")
-     .write.mode(mode).partitionBy("measurement", "date").parquet(path))
+    dealt = (resolve_by_time(rows) if settle else
+             rows.select(*schemas.SERIES_COLUMNS).repartitionByRange("measurement", "date", "time"))
+    (dealt.write.mode(mode).partitionBy("measurement", "date").parquet(path))
 
 
 def write_tagged_rows(rows: DataFrame, path: str) -> None:
@@ -60,8 +62,8 @@ def snapshot_name(as_of) -> str:
     return as_of.strftime("%Y%m%d")
 
 
-def export_snapshot(settled: DataFrame, root: str, as_of) -> str:
-    """Write a full copy of the settled store under ``root/YYYYMMDD``."""
+def export_snapshot(series: DataFrame, root: str, as_of) -> str:
+    """Write a full, settled copy of the store under ``root/YYYYMMDD``."""
     path = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
-    write_series(settled, path, mode="overwrite")
+    write_series(series, path, mode="overwrite", settle=True)
     return path
