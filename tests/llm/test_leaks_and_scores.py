@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import data_dir
-from uptake.llm.benchmark_leaks import find_leaks
+from uptake.llm.benchmark_leaks import find_leaks, windows
 from uptake.llm.language_model import score
 
 ITEM = "If Anna drives 60 km to Berlin and Anna then returns in 2 hours, how fast does Anna drive on average?"
@@ -37,6 +37,13 @@ def test_corpus_leaks(spark):
     assert want and want == got
 
 
+def test_windows_are_compiled(spark):
+    """Nothing is interpreted word by word."""
+    docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
+    plan = windows(docs, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "lambda" not in plan
+
+
 def plain_scores(rows):
     texts = {i: ["", *t.translate({c: c + 32 for c in range(65, 91)}).split(), ""] for i, t in rows if t and t.split()}
     words = Counter(w for t in texts.values() for w in t[1:])
