@@ -1,9 +1,14 @@
 """Benchmark leaks on made-up questions; language-model scores against plain counting."""
 
 import math
+import tempfile
+import uuid
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from uptake.llm.benchmark_leaks import find_leaks, windows
@@ -71,5 +76,23 @@ def test_scores_equal_plain_counting(spark, monkeypatch, frequent, pairs):
         assert value == pytest.approx(want[i], abs=1e-9) if i in want else value is None
 
 
+def test_few_pairs_are_counted_at_once(spark, monkeypatch):
+    sizes, apply = tempfile.mkdtemp(prefix="uptake-tests-"), GroupedData.applyInArrow
+
+    def noting_sizes(self, join, schema):
+        def noted(group):
+            pairs = sum(len(d) for d in group.column("doc").to_pylist()) // 8
+            with open(f"{sizes}/{uuid.uuid4().hex}", "w") as out:
+                out.write(str(pairs))
+            return join(group)
+        return apply(self, noted, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noting_sizes)
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50_000)), lambda i: (i * F.col("id") % 199_999).cast("string")), " ")
+    assert score(spark.range(1, 51).select(F.col("id").alias("doc_id"), text.alias("text"))).where("n_scored = 50001").count() == 50
+    found = [int(p.read_text()) for p in Path(sizes).iterdir()]
+    assert sum(found) == 50 * 50_001 and max(found) < 1_500_000
+
+
 def test_no_documents_to_score(spark):
     assert score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
