@@ -1,8 +1,10 @@
 """Divergence of sources against a plain version, on made-up texts and on the corpus."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,21 @@ def test_corpus(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("lang", "source", "text").collect()
     got = queries.source_divergence(spark, data_dir("sf0.01")).collect()
     assert sorted(map(tuple, got)) == sorted(plainly(docs, 200))
+
+
+def test_counting_takes_little_memory_at_once():
+    """Texts that come together are still worked on in small parts."""
+
+    class Texts:
+        def mapInArrow(self, count, _):
+            text = " ".join(f"{WORDS[k % 3]}{chr(97 + k % 26)}" for k in range(1000))
+            columns = [["en"] * 3000, ["web"] * 3000, [text] * 3000]
+            return count(iter([pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "source", "text"])]))
+
+    tracemalloc.start()
+    try:
+        n = sum(sum(b["n"].to_pylist()) for b in source_terms.tally(Texts()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 3_000_000 and peak < 100 << 20
