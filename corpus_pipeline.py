@@ -26,15 +26,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id in each group of near copies, which have 80 % of their shingles in common."""
-    copies = near_copies.group_near_copies(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_copies.group_near_copies(docs, percent=80).where("NOT kept")
+    return near_copies.without(docs, copies.select(F.col("doc_id").alias("id")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = benchmark_leaks.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks.find_leaks(docs, benchmark).select(F.col("doc_id").alias("id")).distinct()
+    return near_copies.without(docs, leaks)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

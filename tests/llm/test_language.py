@@ -1,5 +1,6 @@
 """Language prediction: held-out accuracy on the corpus, and odd made-up texts."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -39,3 +40,16 @@ def test_empty_tables(spark):
     model = language.train(none)
     assert model.languages == [] and language.identify(none, model).count() == 0
     assert language.Scorer(model).predict("the") == ("und", 0.0)
+
+
+def test_scores_are_those_of_each_word_alone(monkeypatch):
+    monkeypatch.setattr(language, "MEMO_WORDS", 3)
+    model = language.LanguageModel([("a", "dog", 9), ("a", "dogma", 1), ("b", "dig", 5), ("b", "dog", 1)])
+    words = ["dog", "dogs", "日本", "digs", "dig", "do", "dogs", "gma", "日", "dog"]
+    known = [c for w in words if (c := model.cost_of(w)) is not None]
+    mean = np.sum(known, 0, dtype=float) / len(known)
+    odds = 10 ** ((mean.min() - mean) * len(known))
+    scorer = language.Scorer(model)
+    for _ in range(2):
+        lang, score = scorer.predict(" ".join(words))
+        assert lang == model.languages[mean.argmin()] and np.isclose(score, odds.max() / odds.sum())

@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from tests.conftest import data_dir
+from uptake.llm import near_copies
 from uptake.llm.components import components
 from uptake.llm.near_copies import group_near_copies, sketch
 
@@ -121,3 +122,17 @@ def test_components_of_a_long_path(spark):
     want = {**dict.fromkeys(range(101), 0), **dict.fromkeys((400, 500, 600), 400)}
     for task_links in (1 << 20, 7):  # all in one task, and spread over many
         assert dict(map(tuple, components(links, task_links).collect())) == want
+
+
+def test_texts_stay_in_place_when_others_go(spark, tmp_path):
+    rows = [(i, f"text {i}", "x") for i in range(300)] + [(7, "again", None), (None, "no id", None), (301, None, "y")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    gone = spark.createDataFrame([(7,), (7,), (150,), (9999,), (None,)], "id long")
+    left = near_copies.without(docs, gone)
+    assert sorted(map(repr, left.collect())) == sorted(repr(r) for r in docs.collect() if r.doc_id not in (7, 150))
+    assert left.columns == docs.columns
+    # The first branch of the union keeps nearly all rows, and nothing in it is shuffled but the bitmaps.
+    plan = left._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "LeftAnti" not in plan
+    assert near_copies.without(docs, gone.limit(0)).count() == len(rows)
