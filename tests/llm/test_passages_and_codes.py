@@ -50,6 +50,16 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     assert [tuple(r)[:6] for r in passages.shared_passages(docs).collect()] == [(7, 0, 60, 6, 20, 80)]
 
 
+@pytest.mark.parametrize("block", [7, 1000])
+def test_passage_of_frequent_parts(spark, monkeypatch, block):
+    monkeypatch.setattr(passages, "BLOCK", block)
+    passage = text(60)
+    parts = [passage[:35], passage[25:]]
+    rows = [(i, [*text(40), *(passage if i in (40, 60) else parts[i % 2]), *text(40)]) for i in [*range(16), *range(40, 62)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    assert [tuple(r)[:6] for r in passages.shared_passages(docs).collect()] == [(60, 40, 100, 40, 40, 100)]
+
+
 def test_passage_that_stands_twice_in_a_document(spark):
     passage = text(60)
     rows = [(1, [*text(50), *passage]), (2, [*passage, *text(200), *passage, *text(9)]), (3, ["same"] * 3000), (4, ["same"] * 2000)]
@@ -61,7 +71,7 @@ def test_passage_that_stands_twice_in_a_document(spark):
 
 def test_frequent_seeds_across_batches():
     rows = [(1, d) for d in range(25)] + [(2, d) for d in (3, 3, 9)] + [(3, 4)]
-    wanted = {(d, s) for d in range(25) for s in range(d) if d < passages.ALL_PAIRS or s in (0, d - 1)} | {(9, 3)}
+    wanted = {(d, s) for d in range(25) for s in range(d)} | {(9, 3)}
     for size in (1, 4, 40):
         batches = (pa.RecordBatch.from_pydict({"seed": [s for s, _ in part], "doc_id": [d for _, d in part], "at": [[0]] * len(part)})
                    for part in (rows[i:i + size] for i in range(0, len(rows), size)))
